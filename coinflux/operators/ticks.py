@@ -31,16 +31,37 @@ def usable_price(price: str | Column = PRICE) -> Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
-def stored_pick() -> Column:
-    """Pick for stored rows: newest time, then smallest batch_id, then smallest price."""
+def make_pick(ts: Column, src: int | Column, k1: Column, k2: Column, k3: Column, price: Column) -> Column:
+    """Build a pick: ``struct(ts, src, k1, k2, k3, price)``, greatest is preferred.
+
+    ``src`` ranks sources (a stored tick beats a live one); ``k1`` and ``k2``
+    (longs) and ``k3`` (double) break ties within a source. One layout for every
+    source lets stored, live and snapshot rows meet in one aggregate.
+    """
     return F.struct(
-        F.col(TS).alias("ts"),
-        (-F.col(BATCH)).alias("nb"),
-        (-F.col(PRICE)).alias("np"),
-        F.col(PRICE).alias("price"),
+        ts.alias("ts"),
+        (src if isinstance(src, Column) else F.lit(src)).cast("int").alias("src"),
+        k1.cast("long").alias("k1"),
+        k2.cast("long").alias("k2"),
+        k3.cast("double").alias("k3"),
+        price.cast("double").alias("price"),
     )
 
 
+STORED_SOURCE = 1
+LIVE_SOURCE = 0
+
+
+def stored_pick() -> Column:
+    """Pick for stored rows: newest time, then smallest batch_id, then smallest price."""
+    return make_pick(F.col(TS), STORED_SOURCE, -F.col(BATCH), F.lit(0), -F.col(PRICE), F.col(PRICE))
+
+
+def live_pick(partition: str = "partition", offset: str = "offset") -> Column:
+    """Pick for topic ticks: newest time, then lowest (partition, offset); below stored rows."""
+    return make_pick(F.col(TS), LIVE_SOURCE, -F.col(partition), -F.col(offset), F.lit(0.0), F.col(PRICE))
+
+
 def stored_rows(history: DataFrame) -> DataFrame:
     """Rows of the stored tick table with a usable price, as ``(timestamp, coin_name, pick)``.
 

@@ -128,18 +128,42 @@ def latest_per_coin(rows: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for price_change over the stored tick table: dedup by
-# window, then one ASOF LEFT JOIN per horizon. It shares no code with the plan
-# above and is used by the tests to check it.
-PRICE_CHANGE_SQL = """
-WITH ranked AS (
+
+# Reference SQL (DuckDB) used by the tests to check the plans above. It shares
+# no code with them: repeats are removed with a window, baselines come from
+# ASOF LEFT JOINs. ``ticks`` is a CTE with columns ts, coin_name, price_usd.
+STORED_TICKS_SQL = """
+ranked AS (
   SELECT "timestamp" AS ts, coin_name, price_usd,
          row_number() OVER (PARTITION BY "timestamp", coin_name ORDER BY batch_id, price_usd) AS rn
   FROM tick_history
   WHERE price_usd IS NOT NULL AND NOT isnan(price_usd)
 ), ticks AS (
   SELECT ts, coin_name, price_usd FROM ranked WHERE rn = 1
-), latest AS (
+)"""
+
+EVENT_TYPE_TICKS_SQL = """
+ranked AS (
+  SELECT CAST(ts AS TIMESTAMP) AS ts, event_type AS coin_name, value AS price_usd,
+         row_number() OVER (PARTITION BY ts, event_type ORDER BY event_id, value) AS rn
+  FROM events
+  WHERE ts IS NOT NULL AND event_type IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+), ticks AS (
+  SELECT ts, coin_name, price_usd FROM ranked WHERE rn = 1
+)"""
+
+USER_ID_TICKS_SQL = """
+ranked AS (
+  SELECT CAST(ts AS TIMESTAMP) AS ts, CAST(user_id AS VARCHAR) AS coin_name, value AS price_usd,
+         row_number() OVER (PARTITION BY ts, user_id ORDER BY event_id, value) AS rn
+  FROM events
+  WHERE ts IS NOT NULL AND user_id IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+), ticks AS (
+  SELECT ts, coin_name, price_usd FROM ranked WHERE rn = 1
+)"""
+
+CHANGES_FROM_TICKS_SQL = """
+latest AS (
   SELECT coin_name, max(ts) AS latest_ts FROM ticks GROUP BY coin_name
 ), cur AS (
   SELECT l.coin_name, l.latest_ts, t.price_usd AS current_price,
@@ -148,16 +172,70 @@ WITH ranked AS (
          l.latest_ts - INTERVAL '604800 seconds' AS c7
   FROM latest l JOIN ticks t ON t.coin_name = l.coin_name AND t.ts = l.latest_ts
 ), h1 AS (
-  SELECT c.coin_name, b.price_usd AS p FROM cur c ASOF LEFT JOIN ticks b ON c.coin_name = b.coin_name AND c.c1 >= b.ts
+  SELECT c.coin_name, b.ts AS bts, b.price_usd AS p FROM cur c ASOF LEFT JOIN ticks b ON c.coin_name = b.coin_name AND c.c1 >= b.ts
 ), h24 AS (
-  SELECT c.coin_name, b.price_usd AS p FROM cur c ASOF LEFT JOIN ticks b ON c.coin_name = b.coin_name AND c.c24 >= b.ts
+  SELECT c.coin_name, b.ts AS bts, b.price_usd AS p FROM cur c ASOF LEFT JOIN ticks b ON c.coin_name = b.coin_name AND c.c24 >= b.ts
 ), h7 AS (
-  SELECT c.coin_name, b.price_usd AS p FROM cur c ASOF LEFT JOIN ticks b ON c.coin_name = b.coin_name AND c.c7 >= b.ts
+  SELECT c.coin_name, b.ts AS bts, b.price_usd AS p FROM cur c ASOF LEFT JOIN ticks b ON c.coin_name = b.coin_name AND c.c7 >= b.ts
+), changes AS (
+  SELECT c.coin_name, c.latest_ts, c.current_price, c.c1, c.c24, c.c7,
+         h1.bts AS b1ts, h1.p AS b1, h24.bts AS b24ts, h24.p AS b24, h7.bts AS b7ts, h7.p AS b7,
+         (c.current_price - h1.p) / nullif(h1.p, 0) * 100 AS change_1h_pct,
+         (c.current_price - h24.p) / nullif(h24.p, 0) * 100 AS change_24h_pct,
+         (c.current_price - h7.p) / nullif(h7.p, 0) * 100 AS change_7d_pct
+  FROM cur c JOIN h1 USING (coin_name) JOIN h24 USING (coin_name) JOIN h7 USING (coin_name)
+)"""
+
+ANALYSIS_SELECT_SQL = "SELECT coin_name, current_price, change_1h_pct, change_24h_pct, change_7d_pct FROM changes"
+
+PRICE_CHANGE_SQL = f"WITH {STORED_TICKS_SQL}, {CHANGES_FROM_TICKS_SQL}\n{ANALYSIS_SELECT_SQL}"
+
+EVENTS_PRICE_CHANGE_SQL = f"WITH {EVENT_TYPE_TICKS_SQL}, {CHANGES_FROM_TICKS_SQL}\n{ANALYSIS_SELECT_SQL}"
+
+EVENTS_PRICE_CHANGE_BY_USER_SQL = f"WITH {USER_ID_TICKS_SQL}, {CHANGES_FROM_TICKS_SQL}\n{ANALYSIS_SELECT_SQL}"
+
+PRICE_CHANGE_AS_OF_SQL = (
+    f"WITH {STORED_TICKS_SQL.replace('WHERE price_usd IS NOT NULL', 'WHERE \"timestamp\" <= TIMESTAMPTZ \'2025-02-15 00:00:00+00\' AND price_usd IS NOT NULL')}, "
+    f"{CHANGES_FROM_TICKS_SQL}\n{ANALYSIS_SELECT_SQL}"
 )
-SELECT c.coin_name, c.current_price,
-       (c.current_price - h1.p) / nullif(h1.p, 0) * 100 AS change_1h_pct,
-       (c.current_price - h24.p) / nullif(h24.p, 0) * 100 AS change_24h_pct,
-       (c.current_price - h7.p) / nullif(h7.p, 0) * 100 AS change_7d_pct
-FROM cur c
-JOIN h1 USING (coin_name) JOIN h24 USING (coin_name) JOIN h7 USING (coin_name)
-"""
+
+PRICE_CHANGE_LOOKUP_SQL = f"""WITH {STORED_TICKS_SQL}, {CHANGES_FROM_TICKS_SQL},
+names AS (SELECT DISTINCT coin_name FROM api_requests
+          WHERE route IN ('analysis', 'ws-analysis') AND coin_name IS NOT NULL)
+SELECT n.coin_name, coalesce(c.current_price, 0.0) AS current_price,
+       c.change_1h_pct, c.change_24h_pct, c.change_7d_pct, c.coin_name IS NOT NULL AS found
+FROM names n LEFT JOIN changes c ON n.coin_name = c.coin_name"""
+
+WATCHLIST_PRICE_CHANGE_SQL = f"""WITH {STORED_TICKS_SQL}, {CHANGES_FROM_TICKS_SQL}
+SELECT w.coin_name, coalesce(c.current_price, 0.0) AS current_price,
+       c.change_1h_pct, c.change_24h_pct, c.change_7d_pct, c.coin_name IS NOT NULL AS found
+FROM watchlist w LEFT JOIN changes c ON w.coin_name = c.coin_name"""
+
+COIN_ANALYSIS_SQL = f"""WITH {STORED_TICKS_SQL}, {CHANGES_FROM_TICKS_SQL}
+SELECT n.coin_name, coalesce(c.current_price, 0.0) AS current_price,
+       c.change_1h_pct, c.change_24h_pct, c.change_7d_pct, c.coin_name IS NOT NULL AS found
+FROM (SELECT 'quorbit' AS coin_name) n LEFT JOIN changes c ON n.coin_name = c.coin_name"""
+
+HORIZON_CUTOFFS_SQL = f"""WITH {STORED_TICKS_SQL}, {CHANGES_FROM_TICKS_SQL}
+SELECT coin_name, latest_ts, c1 AS cutoff_1h, c24 AS cutoff_24h, c7 AS cutoff_7d FROM changes"""
+
+HORIZON_BASELINES_SQL = f"""WITH {STORED_TICKS_SQL}, {CHANGES_FROM_TICKS_SQL}
+SELECT coin_name, '1h' AS horizon, c1 AS cutoff_ts, b1ts AS baseline_ts, b1 AS baseline_price FROM changes WHERE b1ts IS NOT NULL
+UNION ALL
+SELECT coin_name, '24h', c24, b24ts, b24 FROM changes WHERE b24ts IS NOT NULL
+UNION ALL
+SELECT coin_name, '7d', c7, b7ts, b7 FROM changes WHERE b7ts IS NOT NULL"""
+
+LATEST_PER_COIN_SQL = f"""WITH {STORED_TICKS_SQL}
+SELECT coin_name, arg_max(ts, ts) AS latest_ts, arg_max(price_usd, ts) AS latest_price, count(*) AS ticks
+FROM ticks GROUP BY coin_name"""
+
+PRICE_CHANGE_CUSTOM_HORIZONS_SQL = f"""WITH {STORED_TICKS_SQL},
+latest AS (SELECT coin_name, arg_max(price_usd, ts) AS current_price, max(ts) AS latest_ts FROM ticks GROUP BY coin_name),
+probes AS (
+  SELECT l.*, h.secs AS horizon_seconds, l.latest_ts - to_seconds(h.secs) AS cutoff
+  FROM latest l CROSS JOIN (VALUES (300), (3600), (14400), (86400), (604800), (2592000)) h(secs)
+)
+SELECT p.coin_name, CAST(p.horizon_seconds AS BIGINT) AS horizon_seconds, p.current_price,
+       (p.current_price - b.price_usd) / nullif(b.price_usd, 0) * 100 AS change_pct
+FROM probes p ASOF LEFT JOIN ticks b ON p.coin_name = b.coin_name AND p.cutoff >= b.ts"""

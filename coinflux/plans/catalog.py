@@ -81,3 +81,37 @@ def compact_tick_history(history: DataFrame) -> DataFrame:
     from coinflux.operators.ticks import clean_ticks
 
     return clean_ticks(history).select(TS, COIN, PRICE, BATCH)
+
+
+# Reference SQL (DuckDB) used by the tests.
+COIN_LIST_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY CAST(coin_name AS BLOB)) AS INTEGER) AS position, coin_name
+FROM (SELECT DISTINCT coin_name FROM tick_history)"""
+
+MISSING_COINS_SQL = """
+SELECT coin_name, count(*) AS requests FROM api_requests
+WHERE route IN ('analysis', 'ws-analysis', 'history') AND coin_name IS NOT NULL
+  AND coin_name NOT IN (SELECT coin_name FROM tick_history)
+GROUP BY coin_name"""
+
+UNWATCHED_COINS_SQL = """
+SELECT coin_name, count(*) AS rows FROM tick_history
+WHERE coin_name NOT IN (SELECT coin_name FROM watchlist)
+GROUP BY coin_name"""
+
+VALIDATE_TICK_HISTORY_SQL = """
+SELECT * FROM (
+  SELECT "timestamp", coin_name, count(*) AS rows,
+         count(*) FILTER (WHERE price_usd IS NULL OR isnan(price_usd)) AS null_prices,
+         count(DISTINCT price_usd) FILTER (WHERE price_usd IS NOT NULL AND NOT isnan(price_usd)) AS distinct_prices,
+         CASE WHEN count(*) FILTER (WHERE price_usd IS NOT NULL AND NOT isnan(price_usd)) = 0 THEN 'no_price'
+              WHEN count(DISTINCT price_usd) FILTER (WHERE price_usd IS NOT NULL AND NOT isnan(price_usd)) > 1 THEN 'conflict'
+              WHEN count(*) > 1 THEN 'repeated' ELSE 'ok' END AS status
+  FROM tick_history GROUP BY "timestamp", coin_name)
+WHERE status <> 'ok'"""
+
+COMPACT_TICK_HISTORY_SQL = """
+SELECT "timestamp", coin_name, price_usd, batch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY "timestamp", coin_name ORDER BY batch_id, price_usd) AS rn
+  FROM tick_history WHERE price_usd IS NOT NULL AND NOT isnan(price_usd))
+WHERE rn = 1"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinflux.operators.ticks import COIN, PICK, TS, usable_price
+from coinflux.operators.ticks import COIN, PICK, STORED_SOURCE, TS, make_pick, usable_price
 from coinflux.session import use_utc
 
 
@@ -29,10 +29,5 @@ def event_rows(events: DataFrame, key: str = "event_type") -> DataFrame:
     ts = F.col("ts").cast("timestamp")
     rows = events.select(ts.alias(TS), coin.alias(COIN), F.col("value"), F.col("event_id"))
     rows = rows.where(F.col(TS).isNotNull() & F.col(COIN).isNotNull() & usable_price("value"))
-    pick = F.struct(
-        F.col(TS).alias("ts"),
-        (-F.col("event_id")).alias("nb"),
-        (-F.col("value")).alias("np"),
-        F.col("value").alias("price"),
-    )
+    pick = make_pick(F.col(TS), STORED_SOURCE, -F.col("event_id"), F.lit(0), -F.col("value"), F.col("value"))
     return rows.select(TS, COIN, pick.alias(PICK))
