@@ -26,3 +26,10 @@ def history_at_requests(spark: SparkSession, folder: str) -> DataFrame:
 def latest_prices_at_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every latest-prices request answered at its own time."""
     return replay.latest_prices_at_requests(read_table(spark, folder, API_REQUESTS), read_table(spark, folder, TICK_HISTORY))
+
+
+def up_down_next_10m(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of a higher price ten minutes after each tick past the 80% time split."""
+    from coinflux.plans.prediction import up_down_next_10m as model
+
+    return model(read_table(spark, folder, TICK_HISTORY))
