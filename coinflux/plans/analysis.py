@@ -129,7 +129,7 @@ def latest_per_coin(rows: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) used by the tests to check the plans above. It shares
+# Check SQL (DuckDB) used by the tests to check the plans above. It shares
 # no code with them: repeats are removed with a window, baselines come from
 # ASOF LEFT JOINs. ``ticks`` is a CTE with columns ts, coin_name, price_usd.
 STORED_TICKS_SQL = """

@@ -83,7 +83,7 @@ def compact_tick_history(history: DataFrame) -> DataFrame:
     return clean_ticks(history).select(TS, COIN, PRICE, BATCH)
 
 
-# Reference SQL (DuckDB) used by the tests.
+# Check SQL (DuckDB) used by the tests.
 COIN_LIST_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY CAST(coin_name AS BLOB)) AS INTEGER) AS position, coin_name
 FROM (SELECT DISTINCT coin_name FROM tick_history)"""

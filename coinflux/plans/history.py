@@ -29,7 +29,7 @@ def latest_prices(rows: DataFrame, n: int = LATEST_N) -> DataFrame:
     return newest_overall(rows, n).select(F.col("rank").cast("int").alias("rank"), TS, COIN, PRICE)
 
 
-# Reference SQL (DuckDB) for the tests; ``ticks`` comes from the analysis module's CTEs.
+# Check SQL (DuckDB) for the tests; ``ticks`` comes from the analysis module's CTEs.
 def _history_sql(ticks_cte: str, limit: int) -> str:
     return f"""WITH {ticks_cte}
 SELECT coin_name, CAST(row_number() OVER (PARTITION BY coin_name ORDER BY ts) AS INTEGER) AS position,

@@ -23,7 +23,7 @@ VALUES = [
 
 
 def python_price(value: bytes | None):
-    """The contract's rule in plain Python: one JSON object whose field usd is a non-NaN number."""
+    """The validity rule in plain Python: one JSON object whose field usd is a non-NaN number."""
     if value is None or value == b"":
         return None
     text = value.decode("utf-8")
