@@ -7,9 +7,11 @@ space allowed, other fields ignored) holds a JSON number other than NaN. Its
 tick is ``(record timestamp, key as text, that number)``. Zero, negative and
 infinite prices are kept.
 
-The value is parsed once with ``from_json`` into a VARIANT field, so the type
-of ``usd`` is known: a quoted number, a boolean or a nested object is refused
-rather than coerced.
+The value is parsed with ``from_json`` into a double field. That parse
+already refuses booleans, objects, arrays and quoted numbers, and yields NaN
+for ``NaN``; the one string it coerces is a quoted infinity such as
+``"Infinity"``. So only infinite results are parsed a second time into a
+VARIANT, whose type tells a JSON number from a quoted string.
 """
 
 from __future__ import annotations
@@ -41,6 +43,17 @@ def payload_field(value: Column, currency: str = "usd") -> Column:
     return F.from_json(value.cast("string"), f"`{currency}` variant").getField(currency)
 
 
+def payload_price(value: Column, currency: str = "usd") -> Column:
+    """The price in field ``currency`` of a UTF-8 JSON value; null unless it is a JSON number other than NaN."""
+    number = F.from_json(value.cast("string"), f"`{currency}` double").getField(currency)
+    infinite = F.abs(number) == F.lit(float("inf"))
+    return (
+        F.when(number.isNull() | F.isnan(number), F.lit(None).cast("double"))
+        .when(infinite, variant_price(payload_field(value, currency)))
+        .otherwise(number)
+    )
+
+
 def variant_price(field: Column) -> Column:
     """The double held by a VARIANT field, null unless it is a JSON number other than NaN."""
     number = F.try_variant_get(field, "$", "double")
@@ -52,18 +65,17 @@ def classify(records: DataFrame) -> DataFrame:
     """Decode every record: position, tick columns, and ``reason`` (null when valid).
 
     Returns ``topic, partition, offset, timestamp, coin_name, price_usd,
-    reason, raw_value``. The value is parsed once per record.
+    reason, raw_value``.
     """
-    fields = records.select(
+    priced = records.select(
         "topic",
         "partition",
         "offset",
         TS,
         "key",
         "value",
-        payload_field(F.col("value")).alias("_usd"),
+        payload_price(F.col("value")).alias("_price"),
     )
-    priced = fields.withColumn("_price", variant_price(F.col("_usd")))
     reason = (
         F.when(F.col("key").isNull(), F.lit(NULL_KEY))
         .when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit(NULL_VALUE))

@@ -128,3 +128,13 @@ def test_snapshots_to_messages(spark):
     watch = spark.createDataFrame([("a", "usd"), ("d ", "usd"), ("b", "eur")], "coin_name string, currency string")
     out = sorted((r.snapshot_id, bytes(r.key), json.loads(bytes(r.value))) for r in snapshot_plans.snapshots_to_messages(snapshots(spark), watch).collect())
     assert out == [(1, b"a", {"usd": 1.0}), (1, b"b", {"usd": 2.0})]
+
+
+def test_quoted_infinity_is_refused_and_bare_infinity_kept(spark):
+    # Made-up payloads: a quoted infinity is text, an overflowing number is an infinite price.
+    vals = [b'{"usd": "Infinity"}', b'{"usd": "-INF"}', b'{"usd": 1e999}', b'{"usd": -1e999}', b'{"usd": Infinity}']
+    df = spark.createDataFrame(
+        [(b"c", v, "t", 0, i, T0, 0) for i, v in enumerate(vals)], messages.RECORD_SCHEMA
+    )
+    got = {r.offset: r.price_usd for r in messages.decode(df).collect()}
+    assert got == {2: float("inf"), 3: float("-inf"), 4: float("inf")}
