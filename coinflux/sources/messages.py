@@ -43,9 +43,13 @@ def payload_field(value: Column, currency: str = "usd") -> Column:
     return F.from_json(value.cast("string"), f"`{currency}` variant").getField(currency)
 
 
-def payload_price(value: Column, currency: str = "usd") -> Column:
-    """The price in field ``currency`` of a UTF-8 JSON value; null unless it is a JSON number other than NaN."""
-    number = F.from_json(value.cast("string"), f"`{currency}` double").getField(currency)
+def payload_number(value: Column, currency: str = "usd") -> Column:
+    """Field ``currency`` of a UTF-8 JSON value parsed as a double (null when not a number or quoted)."""
+    return F.from_json(value.cast("string"), f"`{currency}` double").getField(currency)
+
+
+def checked_price(number: Column, value: Column, currency: str = "usd") -> Column:
+    """``number`` when it is a JSON number other than NaN; infinite values are type-checked on ``value``."""
     infinite = F.abs(number) == F.lit(float("inf"))
     return (
         F.when(number.isNull() | F.isnan(number), F.lit(None).cast("double"))
@@ -67,15 +71,17 @@ def classify(records: DataFrame) -> DataFrame:
     Returns ``topic, partition, offset, timestamp, coin_name, price_usd,
     reason, raw_value``.
     """
-    priced = records.select(
+    # The parse sits in its own projection so it runs once per record.
+    parsed = records.select(
         "topic",
         "partition",
         "offset",
         TS,
         "key",
         "value",
-        payload_price(F.col("value")).alias("_price"),
+        payload_number(F.col("value")).alias("_num"),
     )
+    priced = parsed.withColumn("_price", checked_price(F.col("_num"), F.col("value")))
     reason = (
         F.when(F.col("key").isNull(), F.lit(NULL_KEY))
         .when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit(NULL_VALUE))
