@@ -95,14 +95,26 @@ def clean_ticks(history: DataFrame) -> DataFrame:
     )
 
 
+_MEASURED: list[DataFrame] = []
+
+
+def release_small_tables() -> None:
+    """Drop the cached small sides kept by :func:`attach_small` (call when their jobs are done)."""
+    while _MEASURED:
+        _MEASURED.pop().unpersist()
+
+
 def attach_small(big: DataFrame, small: DataFrame, on: str | list[str], max_rows: int, how: str = "inner") -> DataFrame:
     """Join ``small`` onto ``big``, broadcasting it only when it is proven small.
 
-    ``small`` is materialized and counted; up to ``max_rows`` rows it is
-    broadcast, beyond that the join shuffles both sides and adaptive execution
-    splits skewed keys.
+    ``small`` is cached and counted; up to ``max_rows`` rows it is broadcast,
+    beyond that the join shuffles both sides and adaptive execution splits
+    skewed keys. The cache stays until :func:`release_small_tables`, so the
+    returned DataFrame does not recompute it; streaming sinks release after
+    every micro-batch.
     """
     small = small.persist()
+    _MEASURED.append(small)
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinflux.operators.ticks import COIN, PRICE, TS
+from coinflux.operators.ticks import COIN, PRICE, TS, release_small_tables
 from coinflux.plans import snapshots as plans
 from coinflux.sources import sinks
 from coinflux.streaming.ingest import append_unseen
@@ -28,6 +28,7 @@ class SnapshotIngest:
             append_unseen(batch.sparkSession, ticks, self.table, self.base_batch_id + epoch_id)
         finally:
             ticks.unpersist()
+            release_small_tables()
 
 
 class SnapshotMessages:
@@ -43,4 +44,7 @@ class SnapshotMessages:
         if batch.isEmpty():
             return
         records = plans.snapshots_to_messages(batch, self.watchlist, self.currency)
-        sinks.append_new(records.withColumn("batch", F.lit(epoch_id).cast("long")), self.out, ["snapshot_id", "key"])
+        try:
+            sinks.append_new(records.withColumn("batch", F.lit(epoch_id).cast("long")), self.out, ["snapshot_id", "key"])
+        finally:
+            release_small_tables()
