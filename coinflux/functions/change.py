@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The dashboard's three look-back horizons: label and exact length in seconds.
@@ -50,3 +50,14 @@ def horizon_columns(horizons: Iterable[tuple[str, int]]) -> list[tuple[str, int]
         seen.add(label)
         out.append((label, int(secs)))
     return out
+
+
+def instant_micros(micros: int) -> Column:
+    """A timestamp literal from epoch microseconds (folds to a constant the scan can use)."""
+    return F.timestamp_micros(F.lit(int(micros)))
+
+
+def time_bounds(df: DataFrame, ts: str = "timestamp") -> tuple[int | None, int | None]:
+    """Smallest and largest ``ts`` of ``df`` as epoch microseconds, free of the driver's time zone."""
+    row = df.agg(F.min(F.unix_micros(F.col(ts))), F.max(F.unix_micros(F.col(ts)))).first()
+    return row[0], row[1]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinflux.operators.ranking import global_position
-from coinflux.operators.ticks import BATCH, COIN, PRICE, TS, usable_price
+from coinflux.operators.ticks import BATCH, COIN, PRICE, TS, clean_ticks, usable_price
 
 
 def coin_list(history: DataFrame) -> DataFrame:
@@ -78,8 +78,6 @@ def validate_tick_history(history: DataFrame) -> DataFrame:
 
 def compact_tick_history(history: DataFrame) -> DataFrame:
     """One complete tick per time and coin with the batch_id of the kept row."""
-    from coinflux.operators.ticks import clean_ticks
-
     return clean_ticks(history).select(TS, COIN, PRICE, BATCH)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinflux.functions.change import instant_micros, time_bounds
 from coinflux.operators.ranking import newest_per_coin
 from coinflux.operators.ticks import COIN, PICK, PRICE, STORED_SOURCE, TS, stored_rows
 from coinflux.sources import messages
@@ -29,15 +30,26 @@ def dedup_message_ticks(records: DataFrame) -> DataFrame:
     return first_arrivals(messages.decode(records))
 
 
-def stored_pairs(history: DataFrame) -> DataFrame:
-    """Distinct ``(timestamp, coin_name)`` pairs of the stored table, any price."""
-    return history.select(TS, COIN).distinct()
+def stored_pairs(history: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Distinct ``(timestamp, coin_name)`` pairs of the stored table, any price.
+
+    With ``like``, only stored rows inside the time range of ``like`` are read:
+    the bounds are computed first and reach the Parquet scan as a filter, so
+    checking a week of topic ticks does not shuffle the whole history.
+    """
+    stored = history.select(TS, COIN)
+    if like is not None:
+        lo, hi = time_bounds(like)
+        if lo is None:
+            return stored.limit(0)
+        stored = stored.where(F.col(TS).between(instant_micros(lo), instant_micros(hi)))
+    return stored.distinct()
 
 
 def new_topic_ticks(records: DataFrame, history: DataFrame) -> DataFrame:
     """Topic ticks whose pair is not stored yet (first arrival per pair)."""
     first = first_arrivals(messages.decode(records)).select(TS, COIN, PRICE)
-    return first.join(stored_pairs(history), [TS, COIN], "left_anti")
+    return first.join(stored_pairs(history, first), [TS, COIN], "left_anti")
 
 
 def merged_rows(history: DataFrame, added: DataFrame, batch_id: int) -> DataFrame:
@@ -58,7 +70,7 @@ def ingest_quality_summary(records: DataFrame, history: DataFrame) -> DataFrame:
         F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
     )
     pairs = decoded.where(F.col("reason").isNull()).select("topic", "partition", TS, COIN).distinct()
-    stored = stored_pairs(history).withColumn("_stored", F.lit(1))
+    stored = stored_pairs(history, pairs).withColumn("_stored", F.lit(1))
     flagged = pairs.join(stored, [TS, COIN], "left")
     per_part = flagged.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("distinct_ticks"),
