@@ -123,3 +123,28 @@ def attach_small(big: DataFrame, small: DataFrame, on: str | list[str], max_rows
 # Anchor and lookup tables hold one row per coin (or per requested name);
 # up to this many rows they are broadcast to every task.
 BROADCAST_ROWS = 2_000_000
+
+
+# Why a row cannot be stored as a tick, checked in this order.
+MISSING_TIME = "missing_timestamp"
+MISSING_COIN = "missing_coin_name"
+BAD_PRICE = "bad_price"
+
+
+def conform_ticks(df: DataFrame) -> DataFrame:
+    """Cast rows to the tick schema and name what keeps a row out of the table.
+
+    ``timestamp`` and ``coin_name`` are required (they form the key);
+    ``price_usd`` may be null but must be a number when present. Casts use
+    ``try_cast``, so a malformed value becomes a reason instead of a failure.
+    Returns the tick columns plus ``problem`` (null for rows that conform).
+    """
+    ts = F.col(TS).try_cast("timestamp")
+    coin = F.col(COIN).try_cast("string")
+    price = F.col(PRICE).try_cast("double")
+    problem = (
+        F.when(ts.isNull(), F.lit(MISSING_TIME))
+        .when(coin.isNull(), F.lit(MISSING_COIN))
+        .when(F.col(PRICE).isNotNull() & price.isNull(), F.lit(BAD_PRICE))
+    )
+    return df.select(ts.alias(TS), coin.alias(COIN), price.alias(PRICE), problem.alias("problem"))

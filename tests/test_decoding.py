@@ -138,3 +138,17 @@ def test_quoted_infinity_is_refused_and_bare_infinity_kept(spark):
     )
     got = {r.offset: r.price_usd for r in messages.decode(df).collect()}
     assert got == {2: float("inf"), 3: float("-inf"), 4: float("inf")}
+
+
+def test_conform_ticks_names_problems(spark):
+    from coinflux.operators.ticks import conform_ticks
+
+    # Made-up rows with text columns, as a loose upstream file might deliver them.
+    df = spark.createDataFrame(
+        [("2025-02-01 00:00:00", "a", "1.5"), (None, "a", "1"), ("2025-02-01 00:00:01", None, "1"),
+         ("2025-02-01 00:00:02", "b", "abc"), ("2025-02-01 00:00:03", "c", None)],
+        "timestamp string, coin_name string, price_usd string",
+    )
+    got = [(r.coin_name, r.price_usd, r.problem) for r in conform_ticks(df).collect()]
+    assert got == [("a", 1.5, None), ("a", 1.0, "missing_timestamp"), (None, 1.0, "missing_coin_name"),
+                   ("b", None, "bad_price"), ("c", None, None)]
