@@ -33,7 +33,7 @@ def test_late_baseline_duplicates_and_empty_batch(spark):
         (D(2024, 1, 8, 12), "alpha", 125.0, 2),
     ]
     spark.createDataFrame(stored, "timestamp timestamp, coin_name string, price_usd double, batch_id long").write.parquet(table)
-    view = live.LivePriceChange(table, out)
+    view = live.LivePriceChange(table, out, compact_every=1)
     view.seed(spark, spark.read.parquet(table))
     sink = ingest.TopicIngest(table, ingest.next_batch_id(spark, table), refresh=[view])
 
@@ -66,7 +66,7 @@ def test_buffer_roll(spark):
     root = tempfile.mkdtemp(prefix="run-buffer-")
     table, landing, out, ckpt = (os.path.join(root, n) for n in ("table", "landing", "buffer", "ckpt"))
     spark.createDataFrame([], "timestamp timestamp, coin_name string, price_usd double, batch_id long").write.parquet(table)
-    buffer = live.ChartBuffer(out, n=100)
+    buffer = live.ChartBuffer(out, n=100, compact_every=1)
     sink = ingest.TopicIngest(table, 1, refresh=[buffer])
     base = D(2024, 1, 1)
     ticks = [("roll", f'{{"usd": {i}}}', base + dt.timedelta(minutes=i)) for i in range(1, 102)]
@@ -79,3 +79,18 @@ def test_buffer_roll(spark):
     again = live.ChartBuffer.current(spark, out).collect()
     assert sorted(r.price_usd for r in again) == held
     assert sorted(r.position for r in again) == list(range(1, 101))
+
+
+def test_compaction_keeps_newest_versions(spark):
+    from coinflux.streaming.state import VersionedTable
+
+    root = os.path.join(tempfile.mkdtemp(prefix="run-state-"), "t")
+    t = VersionedTable(root, ["k"])
+    for v in range(3):
+        t.append(spark.createDataFrame([("a", v, v * 10), ("b", v, v)], "k string, version long, x long"))
+    t.append(spark.createDataFrame([("a", 2, 999)], "k string, version long, x long"))  # a replay: ignored
+    before = sorted(tuple(r) for r in t.latest(spark).collect())
+    t.compact(spark)
+    assert t.current_path(spark).endswith("gen=1")
+    assert t.read(spark).count() == 2
+    assert sorted(tuple(r) for r in t.latest(spark).collect()) == before == [("a", 2, 20), ("b", 2, 2)]
