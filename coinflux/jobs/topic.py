@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coinflux.jobs import job
 from coinflux.operators.ticks import COIN, PRICE, TS, clean_ticks
 from coinflux.plans import topic
 from coinflux.session import run_dir
@@ -14,15 +15,18 @@ from coinflux.sources import messages, sinks
 from coinflux.sources.tables import QUOTE_MESSAGES, TICK_HISTORY, read_table
 
 
+@job
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, QUOTE_MESSAGES)
 
 
+@job
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """One tick per valid topic record, with its position."""
     return messages.decode(_records(spark, folder))
 
 
+@job
 def rejected_messages(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Refused topic records with the reason, written to a quarantine folder and read back."""
     out = quarantine or os.path.join(run_dir(spark, "rejected_messages"), "quarantine")
@@ -31,11 +35,13 @@ def rejected_messages(spark: SparkSession, folder: str, quarantine: str | None =
     return spark.read.parquet(out)
 
 
+@job
 def dedup_message_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """One tick per time and coin among valid records, first arrival winning."""
     return topic.dedup_message_ticks(_records(spark, folder))
 
 
+@job
 def stage_tick_table(spark: SparkSession, folder: str, path: str) -> str:
     """Copy the stored tick table to ``path`` so a job can append to it."""
     read_table(spark, folder, TICK_HISTORY).write.mode("overwrite").parquet(path)
@@ -55,12 +61,14 @@ def merge_into_table(spark: SparkSession, table_path: str, records: DataFrame) -
     return spark.read.parquet(table_path).select(TS, COIN, PRICE, "batch_id")
 
 
+@job
 def merge_ticks_into_history(spark: SparkSession, folder: str) -> DataFrame:
     """The tick table after merging the topic's new ticks into a writable copy of it."""
     table = stage_tick_table(spark, folder, os.path.join(run_dir(spark, "merge_ticks_into_history"), "tick_history"))
     return merge_into_table(spark, table, _records(spark, folder))
 
 
+@job
 def compact_tick_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rewrite the tick table to one complete tick per time and coin; return the written table."""
     path = out or os.path.join(run_dir(spark, "compact_tick_history"), "tick_history")
@@ -70,11 +78,13 @@ def compact_tick_history(spark: SparkSession, folder: str, out: str | None = Non
     return spark.read.parquet(path)
 
 
+@job
 def ingest_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: read, refused, valid, distinct, already stored and new counts."""
     return topic.ingest_quality_summary(_records(spark, folder), read_table(spark, folder, TICK_HISTORY))
 
 
+@job
 def publish_ticks_as_messages(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
     """Stored ticks encoded as keyed topic records, written to a record folder and read back.
 
@@ -87,11 +97,13 @@ def publish_ticks_as_messages(spark: SparkSession, folder: str, sink: str | None
     return spark.read.parquet(path)
 
 
+@job
 def history_plus_live(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
     """Per coin the newest stored and live ticks, oldest first, with their source."""
     return topic.history_plus_live(read_table(spark, folder, TICK_HISTORY), _records(spark, folder), limit)
 
 
+@job
 def archive_topic_to_files(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
     """Land raw records unchanged, partitioned by UTC record date; a rerun adds no copies."""
     path = archive or os.path.join(run_dir(spark, "archive_topic_to_files"), "archive")

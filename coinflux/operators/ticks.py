@@ -98,6 +98,13 @@ def clean_ticks(history: DataFrame) -> DataFrame:
 _MEASURED: list[DataFrame] = []
 
 
+def hold(df: DataFrame) -> DataFrame:
+    """Cache ``df`` until the next :func:`release_small_tables` (job-scoped caching)."""
+    df = df.persist()
+    _MEASURED.append(df)
+    return df
+
+
 def release_small_tables() -> None:
     """Drop the cached small sides kept by :func:`attach_small` (call when their jobs are done)."""
     while _MEASURED:
@@ -113,8 +120,7 @@ def attach_small(big: DataFrame, small: DataFrame, on: str | list[str], max_rows
     returned DataFrame does not recompute it; streaming sinks release after
     every micro-batch.
     """
-    small = small.persist()
-    _MEASURED.append(small)
+    small = hold(small)
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
