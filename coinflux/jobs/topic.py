@@ -31,8 +31,8 @@ def rejected_messages(spark: SparkSession, folder: str, quarantine: str | None =
     """Refused topic records with the reason, written to a quarantine folder and read back."""
     out = quarantine or os.path.join(run_dir(spark, "rejected_messages"), "quarantine")
     refused = messages.rejected(_records(spark, folder))
-    refused.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    sinks.write_generation(refused, out)
+    return sinks.read_generation(spark, out)
 
 
 @job
@@ -43,8 +43,8 @@ def dedup_message_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def stage_tick_table(spark: SparkSession, folder: str, path: str) -> str:
-    """Copy the stored tick table to ``path`` so a job can append to it."""
-    read_table(spark, folder, TICK_HISTORY).write.mode("overwrite").parquet(path)
+    """Copy the stored tick table to a new folder ``path`` so a job can append to it."""
+    read_table(spark, folder, TICK_HISTORY).write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -71,11 +71,9 @@ def merge_ticks_into_history(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def compact_tick_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rewrite the tick table to one complete tick per time and coin; return the written table."""
-    path = out or os.path.join(run_dir(spark, "compact_tick_history"), "tick_history")
-    clean_ticks(read_table(spark, folder, TICK_HISTORY)).select(TS, COIN, PRICE, "batch_id").write.mode(
-        "overwrite"
-    ).parquet(path)
-    return spark.read.parquet(path)
+    root = out or os.path.join(run_dir(spark, "compact_tick_history"), "tick_history")
+    sinks.write_generation(clean_ticks(read_table(spark, folder, TICK_HISTORY)).select(TS, COIN, PRICE, "batch_id"), root)
+    return sinks.read_generation(spark, root)
 
 
 @job
@@ -93,8 +91,8 @@ def publish_ticks_as_messages(spark: SparkSession, folder: str, sink: str | None
     """
     path = sink or os.path.join(run_dir(spark, "publish_ticks_as_messages"), "records")
     records = messages.encode(clean_ticks(read_table(spark, folder, TICK_HISTORY)))
-    records.repartition("key").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    sinks.write_generation(records.repartition("key"), path)
+    return sinks.read_generation(spark, path)
 
 
 @job

@@ -1,4 +1,10 @@
-"""Writers: JSON lines, date-partitioned Parquet, an idempotent archive, JDBC."""
+"""Writers: JSON lines, date-partitioned Parquet, an idempotent archive, JDBC.
+
+Nothing here deletes data. A table that a rerun should *replace* is written as
+a new generation folder ``gen=<n>`` under its root, and readers take the
+newest complete generation (``_SUCCESS`` present); a table that grows is
+appended to with only the keys it does not hold yet.
+"""
 
 from __future__ import annotations
 
@@ -8,34 +14,83 @@ from pyspark.sql import DataFrame, SparkSession
 ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write JSON lines; null fields are written as explicit ``null``, never dropped."""
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm, hpath
+
+
+def generations(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Generation numbers under ``root``; with ``complete`` only those whose write committed."""
+    fs, jvm, hroot = _fs(spark, root)
+    if not fs.exists(hroot):
+        return []
+    found = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("gen="):
+            if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[4:]))
+    return sorted(found)
+
+
+def generation_path(root: str, gen: int) -> str:
+    return f"{root.rstrip('/')}/gen={gen}"
+
+
+def current_generation(spark: SparkSession, root: str) -> str:
+    """Path of the newest complete generation under ``root``."""
+    gens = generations(spark, root)
+    if not gens:
+        raise FileNotFoundError(f"no complete generation under {root}")
+    return generation_path(root, gens[-1])
+
+
+def next_generation(spark: SparkSession, root: str) -> str:
+    """Path for a new generation, above every existing one (complete or not)."""
+    return generation_path(root, (generations(spark, root, complete=False) or [0])[-1] + 1)
+
+
+def write_json_lines(df: DataFrame, root: str) -> str:
+    """Write JSON lines as a new generation of ``root``; null fields are written as explicit ``null``."""
+    path = next_generation(df.sparkSession, root)
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("ignoreNullFields", "false")
         .option("timestampFormat", ISO_INSTANT)
         .json(path)
     )
+    return path
+
 
+def read_json_lines(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Read the current generation of JSON lines under ``root`` with a fixed schema."""
+    return spark.read.schema(schema).option("timestampFormat", ISO_INSTANT).json(current_generation(spark, root))
 
-def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read JSON lines with a fixed schema."""
-    return spark.read.schema(schema).option("timestampFormat", ISO_INSTANT).json(path)
 
+def write_generation(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new Parquet generation of ``root``, replacing the previous one for readers."""
+    path = next_generation(df.sparkSession, root)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
 
-def write_partitioned(df: DataFrame, path: str, date_col: str, sort_cols: list[str]) -> None:
-    """Overwrite ``path`` with files partitioned by ``date_col``, each sorted by ``sort_cols``.
+
+def read_generation(spark: SparkSession, root: str) -> DataFrame:
+    """The current Parquet generation of ``root``."""
+    return spark.read.parquet(current_generation(spark, root))
+
+
+def write_partitioned(df: DataFrame, root: str, date_col: str, sort_cols: list[str]) -> str:
+    """Write a new generation of ``root`` partitioned by ``date_col``, each file sorted by ``sort_cols``.
 
     Rows are clustered by date before writing so each date becomes few files,
     and sorted inside them so readers can skip row groups by coin and time.
     """
-    (
-        df.repartition(date_col)
-        .sortWithinPartitions(date_col, *sort_cols)
-        .write.mode("overwrite")
-        .partitionBy(date_col)
-        .parquet(path)
-    )
+    clustered = df.repartition(date_col).sortWithinPartitions(date_col, *sort_cols)
+    return write_generation(clustered, root, [date_col])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

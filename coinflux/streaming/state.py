@@ -13,20 +13,12 @@ operator to drop; nothing reads them.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinflux.sources import sinks
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
 class VersionedTable:
     """Append-only rows with a ``version`` column, read as the newest version per key."""
 
@@ -34,21 +26,10 @@ class VersionedTable:
         self.root, self.key, self.version = root, list(key), version
 
     def _generations(self, spark: SparkSession, complete: bool) -> list[int]:
-        fs, jvm = _fs(spark, self.root)
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return []
-        gens = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("gen="):
-                done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-                if done or not complete:
-                    gens.append(int(name[4:]))
-        return sorted(gens)
+        return sinks.generations(spark, self.root, complete)
 
     def _path(self, gen: int) -> str:
-        return os.path.join(self.root, f"gen={gen}")
+        return sinks.generation_path(self.root, gen)
 
     def current_path(self, spark: SparkSession) -> str | None:
         gens = self._generations(spark, complete=True)

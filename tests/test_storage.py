@@ -13,6 +13,7 @@ from coinflux.jobs import storage as storage_jobs
 from coinflux.jobs import topic as topic_jobs
 from coinflux.operators.ticks import COIN, PRICE, TS, stored_rows
 from coinflux.plans import analysis, history
+from coinflux.sources import sinks
 from coinflux.sources.tables import QUOTE_MESSAGES, QUOTE_SNAPSHOTS, TICK_HISTORY, read_table
 
 
@@ -26,7 +27,7 @@ def test_analysis_export_keeps_nulls(spark, sf001):
     want = analysis.price_change(stored_rows(read_table(spark, sf001, TICK_HISTORY)))
     cols = list(analysis.ANALYSIS_COLUMNS)
     assert rows(back, cols) == rows(want, cols)
-    text = "".join(open(f).read() for f in glob.glob(os.path.join(out, "*.json")))
+    text = "".join(open(f).read() for f in glob.glob(os.path.join(out, "gen=*", "*.json")))
     assert '"change_7d_pct":null' in text
 
 
@@ -41,7 +42,8 @@ def test_ticks_by_date_prune_and_rerun(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="run-dates-"), "ticks")
     first = storage_jobs.write_ticks_by_date(spark, sf001, out).count()
     assert storage_jobs.write_ticks_by_date(spark, sf001, out).count() == first
-    one_day = spark.read.parquet(out).where(F.col("tick_date") == F.lit("2025-02-10").cast("date"))
+    assert sinks.generations(spark, out) == [1, 2]
+    one_day = sinks.read_generation(spark, out).where(F.col("tick_date") == F.lit("2025-02-10").cast("date"))
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(tick_date" in plan and "2025-02-10" in plan
     assert one_day.select("tick_date").distinct().count() == 1
