@@ -103,10 +103,13 @@ def history_plus_live(spark: SparkSession, folder: str, limit: int = 100) -> Dat
 
 @job
 def archive_topic_to_files(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
-    """Land raw records unchanged, partitioned by UTC record date; a rerun adds no copies."""
+    """Land raw records unchanged, partitioned by UTC record date; a rerun adds no copies.
+
+    The rerun check reads only the archive's dates that the records fall in.
+    """
     path = archive or os.path.join(run_dir(spark, "archive_topic_to_files"), "archive")
     rows = topic.with_record_date(_records(spark, folder))
-    sinks.append_new(rows, path, messages.POSITION, ["record_date"])
+    sinks.append_new(rows, path, messages.POSITION + ["record_date"], ["record_date"], prune_on="record_date")
     return spark.read.parquet(path).select(
         "key", "value", "topic", "partition", "offset", TS, "record_date"
     )

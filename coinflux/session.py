@@ -26,11 +26,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir``, which a cluster points at storage that
-    every executor can reach. Only when it is unset (a local session) is a
-    fresh local folder chosen and recorded in the session.
+    every executor can reach. Only a local session may leave it unset; then a
+    fresh local folder is chosen and recorded in the session. On a cluster an
+    unset setting is an error, since a machine-local folder is not shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to storage that every executor can reach")
         root = tempfile.mkdtemp(prefix="coinflux-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -9,6 +9,7 @@ appended to with only the keys it does not hold yet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # ISO-8601 instants in UTC with microseconds, e.g. 2025-02-01T00:03:50.031000Z.
 ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -100,18 +101,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> None:
+def append_new(
+    df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None, prune_on: str | None = None
+) -> None:
     """Append to the Parquet table at ``path`` only rows whose ``key`` it does not hold.
 
     A rerun over the same input appends nothing, which makes the write safe to
     replay. The table's file listing is fixed when the job is planned, so the
-    rows being written are never read back by the same job. Assumes one
-    writer at a time.
+    rows being written are never read back by the same job. With ``prune_on``
+    (a partition column that is part of the key, such as a date), only the
+    table's partitions that the new rows fall in are read for the check.
+    Assumes one writer at a time.
     """
     spark = df.sparkSession
     new = df
     if _exists(spark, path):
-        held = spark.read.parquet(path).select(*key)
+        held = spark.read.parquet(path)
+        if prune_on:
+            values = [r[0] for r in df.select(prune_on).distinct().collect()]
+            held = held.where(F.col(prune_on).isin(values))
+        held = held.select(*key)
         new = df.join(held, key, "left_anti")
     writer = new.write.mode("append")
     if partition_by:
