@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coinflux.functions.change import CUSTOM_HORIZON_SECONDS, DEFAULT_HORIZONS, shift_back
 from coinflux.operators.asof import baselines_wide, changes_long
-from coinflux.operators.ticks import COIN, PICK, TS
+from coinflux.operators.ticks import COIN, TS
 
 ANALYSIS_COLUMNS = ("coin_name", "current_price", "change_1h_pct", "change_24h_pct", "change_7d_pct")
 
@@ -118,13 +118,15 @@ def price_change_as_of(rows: DataFrame, as_of: datetime | str) -> DataFrame:
 
 
 def latest_per_coin(rows: DataFrame) -> DataFrame:
-    """Newest tick of every coin and how many ticks (distinct times) it has."""
-    per_coin = rows.groupBy(COIN).agg(F.max(PICK).alias("latest"), F.count_distinct(TS).alias("ticks"))
-    return per_coin.select(
-        COIN,
-        F.col("latest.ts").alias("latest_ts"),
-        F.col("latest.price").alias("latest_price"),
-        "ticks",
+    """Newest tick of every coin and how many ticks (distinct times) it has.
+
+    The newest tick comes from the as-of anchor pass; the count of distinct
+    times exchanges on (coin, time), so a hot coin is spread over all tasks.
+    """
+    latest = baselines_wide(rows, ())
+    counts = rows.groupBy(COIN).agg(F.count_distinct(TS).alias("ticks"))
+    return latest.join(counts, COIN).select(
+        COIN, "latest_ts", F.col("current_price").alias("latest_price"), "ticks"
     )
 
 
