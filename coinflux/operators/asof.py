@@ -28,14 +28,6 @@ from pyspark.sql import functions as F
 from coinflux.functions.change import horizon_columns, pct_change, shift_back
 from coinflux.operators.ticks import BROADCAST_ROWS, COIN, PICK, TS, hold
 
-LATEST = "latest"
-
-
-def anchors(rows: DataFrame) -> DataFrame:
-    """Per coin its newest tick: ``coin_name, latest`` (a pick struct)."""
-    return rows.groupBy(COIN).agg(F.max(PICK).alias(LATEST))
-
-
 def baselines_wide(rows: DataFrame, horizons: Sequence[tuple[str, int]], max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Anchor and per-horizon baseline of every coin, one row per coin.
 
