@@ -8,9 +8,10 @@ and later fields break ties, so that the greatest pick of a coin is its newest
 tick and the greatest pick of a pair is the row that represents it. The pick
 ends with the price, so the winning price is read straight from it.
 
-Expressing preference as an ordering lets every per-coin question (latest
-tick, as-of baseline) be answered by a partial aggregate over raw rows, with no
-full shuffle of the table to remove repeats first.
+Expressing preference as an ordering lets repeats be resolved inside the
+aggregates that answer a question (at the few instants an as-of lookup
+selects, or among top-N survivors), with no full shuffle of the table to
+remove repeats first.
 """
 
 from __future__ import annotations
@@ -70,16 +71,6 @@ def stored_rows(history: DataFrame) -> DataFrame:
     return history.select(TS, COIN, PRICE, BATCH).where(usable_price()).select(TS, COIN, stored_pick().alias(PICK))
 
 
-def ticks_from_picks(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One tick per ``(timestamp, coin_name)``: the row with the greatest pick.
-
-    The exchange is keyed on the pair, so a coin holding a third of all rows is
-    still spread over every task.
-    """
-    best = rows.groupBy(TS, COIN).agg(F.max(PICK).alias(PICK), *[F.max(c).alias(c) for c in extra])
-    return best.select(TS, COIN, F.col(f"{PICK}.price").alias(PRICE), PICK, *extra)
-
-
 def clean_ticks(history: DataFrame) -> DataFrame:
     """Stored ticks: one row per pair, the smallest batch_id then smallest price.
 
