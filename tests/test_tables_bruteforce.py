@@ -113,3 +113,23 @@ def test_approx_coins_within_five_percent(spark):
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.05 * n, (day, got[day], n)
+
+
+def test_dedup_matches_python(spark, sf001):
+    rows = table(sf001, "quote_messages")
+    groups = {}
+    for r in rows:
+        price = python_price(r["value"])
+        if r["key"] is None or price is None:
+            continue
+        k = (r["timestamp"].replace(tzinfo=None), r["key"].decode())
+        groups.setdefault(k, []).append(((r["partition"], r["offset"]), price))
+    want = {
+        k: (min(v)[1], len(v), len({p for _, p in v}))
+        for k, v in groups.items()
+    }
+    got = {
+        (r.timestamp, r.coin_name): (r.price_usd, r.copies, r.distinct_prices)
+        for r in topic_jobs.dedup_message_ticks(spark, sf001).collect()
+    }
+    assert got == want
