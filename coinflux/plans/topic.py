@@ -15,14 +15,28 @@ def first_arrivals(ticks: DataFrame) -> DataFrame:
     """One tick per ``(timestamp, coin_name)``: the record with the lowest (partition, offset).
 
     ``ticks`` holds decoded records. Returns ``timestamp, coin_name, price_usd,
-    copies, distinct_prices``; the exchange is keyed by the pair.
+    copies, distinct_prices``. One exchange keyed by the pair feeds a chain of
+    hash aggregates: per pair, price and topic partition the lowest offset
+    (offsets are unique inside a partition); per pair and price the lowest
+    (partition, offset); per pair the price whose record came first, the copy
+    count and the number of distinct prices.
     """
-    first = F.min(F.struct("partition", "offset", PRICE))
-    return ticks.groupBy(TS, COIN).agg(
-        first.alias("_first"),
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(PRICE).alias("distinct_prices"),
-    ).select(TS, COIN, F.col(f"_first.{PRICE}").alias(PRICE), "copies", "distinct_prices")
+    pairs = ticks.select(TS, COIN, "partition", "offset", PRICE).repartition(TS, COIN)
+    # Each step keeps a tie-breaker unique within its group, so every min_by is exact.
+    per_price_partition = pairs.groupBy(TS, COIN, PRICE, "partition").agg(
+        F.min("offset").alias("_o"), F.count(F.lit(1)).alias("_n")
+    )
+    per_price = per_price_partition.groupBy(TS, COIN, PRICE).agg(
+        F.min("partition").alias("_mp"), F.min_by("_o", "partition").alias("_mo"), F.sum("_n").alias("_n")
+    )
+    per_first_partition = per_price.groupBy(TS, COIN, "_mp").agg(
+        F.min_by(PRICE, "_mo").alias("_p"), F.count(F.lit(1)).alias("_k"), F.sum("_n").alias("_n")
+    )
+    return per_first_partition.groupBy(TS, COIN).agg(
+        F.min_by("_p", "_mp").alias(PRICE),
+        F.sum("_n").alias("copies"),
+        F.sum("_k").alias("distinct_prices"),
+    )
 
 
 def dedup_message_ticks(records: DataFrame) -> DataFrame:
