@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
+import coinflux
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +27,11 @@ def without(df: DataFrame, *names: str) -> DataFrame:
 def word_count(text: str) -> F.Column:
     """Number of words of a text column; 0 for null."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``df.mapInArrow``, with Python workers that find this library where the caller did."""
+    env = df.sparkSession.sparkContext.environment
+    paths = [os.path.dirname(os.path.dirname(coinflux.__file__)), *env.get("PYTHONPATH", "").split(os.pathsep)]
+    env["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+    return df.mapInArrow(function, schema)

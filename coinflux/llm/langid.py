@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinflux.llm import hashing
-from coinflux.llm.columns import without
+from coinflux.llm.columns import map_batches, without
 
 UNDETERMINED = "und"
 #: Longest n-gram.
@@ -81,7 +81,7 @@ def learn_languages(
     for lang in languages:
         share = F.when(F.col("lang") == lang, F.lit(per_language / sizes[lang])).otherwise(share)
     sample = usable.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003).select("lang", "text")
-    counts = sample.mapInArrow(_count(languages), "lang long, size long, gram long, n long").groupBy("size", "gram")
+    counts = sample.transform(map_batches, _count(languages), "lang long, size long, gram long, n long").groupBy("size", "gram")
     table = counts.agg(F.sum("n").alias("total"), *[F.sum(F.when(F.col("lang") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(len(languages))])
     frequent = Window.partitionBy("size").orderBy(F.desc("total"), "gram")
     kept = table.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= entries).drop("place", "total").toArrow()
@@ -163,4 +163,4 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     given = docs.select(*[f"`{c}`" for c in kept.columns], F.col(text_col).alias("__text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
-    return given.mapInArrow(_predict(shared), f"{fields + ', ' if fields else ''}lang_pred string, score double")
+    return given.transform(map_batches, _predict(shared), f"{fields + ', ' if fields else ''}lang_pred string, score double")

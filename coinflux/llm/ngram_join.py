@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinflux.llm import hashing
-from coinflux.llm.columns import without
+from coinflux.llm.columns import map_batches, without
 from coinflux.llm.components import connected_components
 from coinflux.session import shared_dir
 
@@ -177,7 +177,7 @@ def ngram_join(
     bands, rows = choose_bands(threshold, recall)
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(F.col("id").isNotNull())
     worded = given.where(F.col("text").isNotNull()).withColumn("digest", F.unhex(F.md5("text")))
-    signed = worded.mapInArrow(_signatures(width, bands, rows), "id long, digest binary, bands array<long>").checkpoint()
+    signed = worded.transform(map_batches, _signatures(width, bands, rows), "id long, digest binary, bands array<long>").checkpoint()
     members = signed.groupBy("id").agg(F.min("digest").alias("digest"))
     texts = (
         signed.join(members, ["id", "digest"])
@@ -211,7 +211,7 @@ def ngram_join(
     candidates = met.select("id").distinct().join(texts.select("id", "digest"), "id").checkpoint()
     if candidates.count() <= BROADCAST_IDS:
         candidates = F.broadcast(candidates)
-    sets = worded.join(candidates, ["id", "digest"]).mapInArrow(_sets(width), "id long, grams binary")
+    sets = worded.join(candidates, ["id", "digest"]).transform(map_batches, _sets(width), "id long, grams binary")
     found = (
         met.join(sets.groupBy("id").agg(F.min("grams").alias("grams")), "id")
         .join(texts.select("id", "bands", "copies"), "id")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from coinflux.llm.columns import without
+from coinflux.llm.columns import map_batches, without
 
 SPACE = "▁"
 #: Stretches whose encoding a task remembers; beyond that, those that are not met again are forgotten.
@@ -213,7 +213,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", keep: l
             yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.list_(pa.int32())), counts, pa.array(same, pa.bool_())], [*batch.schema.names[:-1], "ids", "n_ids", "lossless"])
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema.fields)
-    return given.mapInArrow(encode, f"{fields}ids array<int>, n_ids int, lossless boolean")
+    return given.transform(map_batches, encode, f"{fields}ids array<int>, n_ids int, lossless boolean")
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, ids_col: str = "ids") -> DataFrame:
@@ -229,4 +229,4 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids_col: str = "ids") -> Dat
             yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in range(batch.num_columns - 1)], pa.array(texts, pa.string())], [*batch.schema.names[:-1], "text"])
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema.fields)
-    return given.mapInArrow(decode, f"{fields}text string")
+    return given.transform(map_batches, decode, f"{fields}text string")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinflux.llm.columns import map_batches
 from coinflux.session import shared_dir
 
 #: Queries that are scored at a time; each task holds this many vectors.
@@ -91,14 +92,14 @@ def _search(vectors: DataFrame, queries: list, k: int, reach: int) -> DataFrame:
     step = max(1, -(-2 * reach // BINS))
     state |= {"low": np.full(len(queries), -reach), "step": np.full(len(queries), step), "above": np.zeros(len(queries), dtype=np.int64)}
     while True:
-        counted = vectors.mapInArrow(_count(context.broadcast(state), k), "query long, bin long, n long").groupBy("query", "bin").agg(F.sum("n").alias("n"))
+        counted = vectors.transform(map_batches, _count(context.broadcast(state), k), "query long, bin long, n long").groupBy("query", "bin").agg(F.sum("n").alias("n"))
         down = F.sum("n").over(Window.partitionBy("query").orderBy(F.desc("bin")))
         # The bin with the k-th score is the first one, from the top, with k scores down to it; the last one if there are fewer.
         reached = counted.withColumn("down", down).groupBy("query").agg(F.max(F.when(F.col("down") >= k, F.col("bin"))).alias("bin"), F.min("bin").alias("least"))
         for query, bin_, least in reached.collect():
             state["low"][query] += state["step"][query] * (least if bin_ is None else bin_)
         if step == 1:
-            return vectors.mapInArrow(_select(context.broadcast(state), k), "query_id long, vec_id long, score long")
+            return vectors.transform(map_batches, _select(context.broadcast(state), k), "query_id long, vec_id long, score long")
         step = max(1, -(-step // BINS))
         state["step"] = np.full(len(queries), step)
 

@@ -1,7 +1,7 @@
 """Toxicity classifier: a convolutional network over hashed words.
 
-A word is looked up by the hash of its letters and by the hash of its first
-letters, and its vector is the sum of both. Filters of one, two and three words
+A word is looked up by the hash of its letters and by those of its first three,
+five and seven letters, and its vector is the sum of all four, so that other forms of a known word count. Filters of one, two and three words
 slide over the whole text; the highest response of each filter anywhere in the
 text feeds a logistic output. The network is trained here with numpy on a bounded
 sample. For each language the score is shifted so that the threshold that
@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinflux.llm import hashing
-from coinflux.llm.columns import without
+from coinflux.llm.columns import map_batches, without
 
 #: A text scores at least this if it is more likely toxic than not.
 THRESHOLD = 0.3
 WIDTHS = (1, 2, 3)
-SIZE, FILTERS, STEM = 8, 8, 5
+SIZE, FILTERS = 8, 8
+STEMS = (3, 5, 7)
+HASHES = 1 + len(STEMS)
 
 
 @dataclass
@@ -43,10 +45,10 @@ class ToxicityModel:
 
 
 def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes for every word of some texts, and the number of words of each text."""
+    """``HASHES`` hashes for every word of some texts, and the number of words of each text."""
     found = hashing.words(texts, letters_only=True)
-    stems = found.stretch(found.start, np.minimum(found.start + STEM, found.end)) ^ np.uint64(1)
-    return np.stack([found.hashes(), stems], axis=1), np.diff(found.first)
+    stems = [found.stretch(found.start, np.minimum(found.start + n, found.end)) ^ np.uint64(n) for n in STEMS]
+    return np.stack([found.hashes(), *stems], axis=1), np.diff(found.first)
 
 
 def _look_up(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -60,14 +62,14 @@ def _pad(places: np.ndarray, counts: np.ndarray, unknown: int) -> tuple[np.ndarr
     """Put unknown words after each text, so that no filter spans two; returns the places and each text's start."""
     gap = max(WIDTHS)
     starts = np.concatenate([[0], np.cumsum(counts + gap)])
-    padded = np.full((starts[-1], 2), unknown, dtype=np.int64)
+    padded = np.full((starts[-1], HASHES), unknown, dtype=np.int64)
     padded[np.arange(len(places)) + np.repeat(np.arange(len(counts)) * gap, counts)] = places
     return padded, starts[:-1]
 
 
 def _respond(model: ToxicityModel, padded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word vectors, and the response of every filter at every word."""
-    vectors = model.vectors[padded[:, 0]] + model.vectors[padded[:, 1]]
+    vectors = sum(model.vectors[padded[:, i]] for i in range(HASHES))
     out = np.zeros((len(vectors), len(WIDTHS) * FILTERS), dtype=np.float32)
     for i, width in enumerate(WIDTHS):
         part = out[: len(vectors) - width + 1, i * FILTERS : (i + 1) * FILTERS]
@@ -116,12 +118,12 @@ def _start(texts: list[np.ndarray], labels: np.ndarray, langs: np.ndarray, known
     return ToxicityModel(keys[chosen], vectors, filters, np.full(len(output), -0.5, dtype=np.float32), output, -2.0, words)
 
 
-def _train(model: ToxicityModel, texts: list[np.ndarray], labels: np.ndarray, epochs: int, batch: int = 64) -> None:
+def _train(model: ToxicityModel, texts: list[np.ndarray], labels: np.ndarray, steps_wanted: int, batch: int = 64) -> None:
     """Adagrad on the logistic loss; only the words at a filter's highest response learn."""
     rng, rate = np.random.default_rng(6), 0.05
     steps = [np.full_like(x, 1e-2) for x in (model.vectors, *model.filters, model.biases, model.output)]
     rest_step = 1e-2
-    for _ in range(epochs):
+    for _ in range(-(-steps_wanted * batch // len(texts))):
         order = rng.permutation(len(texts))
         for at in range(0, len(order), batch):
             rows = order[at : at + batch]
@@ -143,7 +145,7 @@ def _train(model: ToxicityModel, texts: list[np.ndarray], labels: np.ndarray, ep
                     spot = best[:, part] + j
                     grads[i][j] = np.einsum("dfs,df->sf", vectors[spot], back[:, part])
                     change = (back[:, part, None] * model.filters[i][j].T[None]).reshape(-1, SIZE)
-                    changed += [(padded[spot.ravel(), side], change) for side in (0, 1)]
+                    changed += [(padded[spot.ravel(), side], change) for side in range(HASHES)]
             places = np.concatenate([c[0] for c in changed])
             words, back_to = np.unique(places, return_inverse=True)
             total = np.zeros((len(words), SIZE), dtype=np.float32)
@@ -176,10 +178,10 @@ def learn_toxicity(
     text_col: str = "text",
     lang_col: str = "lang",
     label_col: str = "toxic",
-    toxic_texts: int = 4000,
-    other_texts: int = 12000,
+    toxic_texts: int = 2000,
+    other_texts: int = 4000,
     words: int = 1 << 17,
-    epochs: int = 4,
+    steps: int = 600,
 ) -> ToxicityModel | None:
     """Train on at most about ``toxic_texts`` and ``other_texts`` labelled documents; None without both labels.
 
@@ -200,11 +202,12 @@ def learn_toxicity(
             held = [_features([t.lower()])[0].tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), batch.column("lang"), pa.array(held, pa.binary())], ["id", "label", "lang", "words"])
 
-    sample = texts.join(chosen, "id").select("id", "label", "lang", "text").mapInArrow(prepare, "id long, label int, lang string, words binary").toArrow()
+    sample = texts.join(chosen, "id").select("id", "label", "lang", "text").transform(map_batches, prepare, "id long, label int, lang string, words binary").toArrow()
     sample = sample.sort_by("id")
     label = sample["label"].to_numpy().astype(np.float64)
-    held = [np.frombuffer(x.as_py(), dtype=np.uint64).reshape(-1, 2) for x in sample["words"]]
+    held = [np.frombuffer(x.as_py(), dtype=np.uint64).reshape(-1, HASHES) for x in sample["words"]]
     languages, lang = np.unique(np.array(sample["lang"].to_pylist(), dtype=str), return_inverse=True)
+    del sample
     if len(np.unique(label)) < 2:
         return None
     part = np.zeros(len(label), dtype=int)  # half gives the word statistics, a quarter trains, a quarter sets thresholds
@@ -214,9 +217,11 @@ def learn_toxicity(
     small = len(label) < 2000  # too few to split: statistics then use all but the last part
     first = part < 2 if small else part == 0
     model = _start([h for h, x in zip(held, first) if x], label[first], lang[first], words)
-    places = [_look_up(model.keys, h) for h in held]
+    places = [_look_up(model.keys, h).astype(np.int32) for h in held]
     train = np.flatnonzero(part == 1)
-    _train(model, [places[i] for i in train], label[train], epochs)
+    if len(np.unique(label[train])) < 2:
+        train = np.arange(len(label))
+    _train(model, [places[i] for i in train], label[train], steps)
     last = np.flatnonzero(part == 2) if (label[part == 2] == 1).any() else np.arange(len(label))
     counts = np.array([len(places[i]) for i in last])
     logits = _logits(model, np.concatenate([places[i] for i in last]), counts)
@@ -257,4 +262,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_col: str =
     given = docs.select(*[f"`{c}`" for c in kept.columns], F.col(text_col).alias("__text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema.fields)
-    return given.mapInArrow(_score(shared), f"{fields}toxicity double")
+    return given.transform(map_batches, _score(shared), f"{fields}toxicity double")
