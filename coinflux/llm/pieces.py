@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,7 +32,7 @@ from coinflux.llm.columns import map_batches, without
 
 SPACE = "▁"
 #: Stretches whose encoding a task remembers; beyond that, those that are not met again are forgotten.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 _NORMAL, _BYTE = ModelProto.SentencePiece.NORMAL, ModelProto.SentencePiece.BYTE
 
 
@@ -190,6 +191,12 @@ def model_file(path: str | None = None) -> bytes:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def compiled(file: bytes) -> Transducer:
+    """The compiled model, which a worker keeps from task to task with all that it remembers."""
+    return Transducer(file)
+
+
 def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Columns ``keep`` (all by default) with ``ids``, ``n_ids`` and ``lossless``.
 
@@ -202,7 +209,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", keep: l
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(shared.value)
+        transducer = compiled(shared.value)
         for batch in batches:
             ids, same = [], []
             for text in batch.column(-1).to_pylist():
@@ -223,7 +230,7 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids_col: str = "ids") -> Dat
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(shared.value)
+        transducer = compiled(shared.value)
         for batch in batches:
             texts = [None if ids is None else transducer.decode(ids) for ids in batch.column(-1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in range(batch.num_columns - 1)], pa.array(texts, pa.string())], [*batch.schema.names[:-1], "text"])
