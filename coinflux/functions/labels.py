@@ -4,10 +4,11 @@ Rounding is half away from zero on the exact binary value of the double.
 Spark's ``format_number`` and ``format_string`` both round the shortest
 decimal text of a double, which differs from the binary value near a tie
 (0.00005 is stored slightly above the tie, 1.005 slightly below). The exact
-rule is computed with double arithmetic instead: ``|x| * 10^(d+1)`` is split
-into its rounded product and the exact rounding error (Dekker's two-product),
-which gives the exact integer part of the scaled value, and from it the
-half-up rounded integer. All of it stays in JVM expressions.
+rule is computed with double arithmetic instead. A value splits exactly into its
+whole part and its fraction. Only the fraction is rounded: scaled by
+``10^(d+1)``, it is the sum of its rounded product and the exact rounding error
+(Dekker's two-product), which gives the half-up rounded integer. A fraction that
+rounds up to 1 carries into the whole part. All of it stays in JVM expressions.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Above this magnitude the scaled value no longer fits a long at four
-# decimals; such values are formatted from their decimal text instead.
-_EXACT_LIMIT = 1e13
+# From 2^63 on a whole part does not fit a long. Doubles of that size have no
+# fraction to round, and their decimal text is formatted as it is.
+_LONG_LIMIT = 2.0**63
 _SPLITTER = 134217729.0  # 2^27 + 1, Veltkamp split of a double into two halves
 
 
@@ -46,9 +47,10 @@ def rounded_scaled(v: Column, decimals: int) -> Column:
 def fixed(x: Column | str, decimals: int, grouping: bool = False) -> Column:
     """``|x|`` with exactly ``decimals`` decimals (no sign), optionally with comma groups."""
     v = F.abs(_col(x))
-    n = rounded_scaled(v, decimals)
     unit = 10**decimals
-    whole = F.floor(n / F.lit(unit)).cast("long") if decimals else n
+    below = F.when(v < F.lit(_LONG_LIMIT), v)
+    n = rounded_scaled(below - F.floor(below), decimals)
+    whole = F.floor(below) + F.when(n >= unit, F.lit(1)).otherwise(F.lit(0)).cast("long")
     whole_text = _format_pattern(whole, "#,##0") if grouping else whole.cast("string")
     if decimals:
         frac = F.lpad((n % F.lit(unit)).cast("string"), decimals, "0")
@@ -56,7 +58,7 @@ def fixed(x: Column | str, decimals: int, grouping: bool = False) -> Column:
     else:
         exact = whole_text
     pattern = ("#,##0" if grouping else "0") + ("." + "0" * decimals if decimals else "")
-    return F.when(v < F.lit(_EXACT_LIMIT), exact).otherwise(_format_pattern(v, pattern))
+    return F.when(v < F.lit(_LONG_LIMIT), exact).otherwise(_format_pattern(v, pattern))
 
 
 def signed_fixed(x: Column | str, decimals: int) -> Column:

@@ -57,7 +57,7 @@ def merge_into_table(spark: SparkSession, table_path: str, records: DataFrame) -
     top = history.agg(F.max("batch_id")).first()[0]
     batch_id = (top or 0) + 1
     added = topic.new_topic_ticks(records, history).select(TS, COIN, PRICE, F.lit(batch_id).cast("long").alias("batch_id"))
-    sinks.append_new(added, table_path, [TS, COIN])
+    added.write.mode("append").parquet(table_path)
     return spark.read.parquet(table_path).select(TS, COIN, PRICE, "batch_id")
 
 
@@ -91,7 +91,7 @@ def publish_ticks_as_messages(spark: SparkSession, folder: str, sink: str | None
     """
     path = sink or os.path.join(run_dir(spark, "publish_ticks_as_messages"), "records")
     records = messages.encode(clean_ticks(read_table(spark, folder, TICK_HISTORY)))
-    sinks.write_generation(records.repartition("key"), path)
+    sinks.write_generation(records, path)
     return sinks.read_generation(spark, path)
 
 

@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinflux.functions.change import horizon_columns, pct_change, shift_back
-from coinflux.operators.ticks import BROADCAST_ROWS, COIN, PICK, TS, hold
+from coinflux.operators.ticks import BROADCAST_BYTES, COIN, PICK, TS, hold, row_bytes
 
-def baselines_wide(rows: DataFrame, horizons: Sequence[tuple[str, int]], max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def baselines_wide(rows: DataFrame, horizons: Sequence[tuple[str, int]], max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Anchor and per-horizon baseline of every coin, one row per coin.
 
     ``rows`` holds ``timestamp, coin_name, pick``. Returns ``coin_name,
@@ -39,9 +39,9 @@ def baselines_wide(rows: DataFrame, horizons: Sequence[tuple[str, int]], max_bro
     anchor = rows.groupBy(COIN).agg(F.max(TS).alias("latest_ts"))
     cut_cols = [shift_back(F.col("latest_ts"), secs).alias(f"cutoff_{label}") for label, secs in hz]
     anchor = hold(anchor.select(COIN, "latest_ts", *cut_cols))
-    # One row per coin: when the coins fit a broadcast, so do the per-coin
-    # tables below (at most one row per coin and instant), so all joins broadcast.
-    few = anchor.count() <= max_broadcast_rows
+    # The tables below hold at most one row per coin and instant; when that many
+    # rows fit a broadcast, all joins broadcast.
+    few = row_bytes(anchor) * (len(hz) + 1) <= max_broadcast_bytes
     small = F.broadcast if few else (lambda df: df)
     joined = rows.select(COIN, TS).join(small(anchor), COIN)
     times = hold(

@@ -102,24 +102,32 @@ def release_small_tables() -> None:
         _MEASURED.pop().unpersist()
 
 
-def attach_small(big: DataFrame, small: DataFrame, on: str | list[str], max_rows: int, how: str = "inner") -> DataFrame:
+def row_bytes(df: DataFrame) -> int:
+    """About how many bytes the rows of ``df`` take: texts by their length, other columns 16 bytes each, structs 64."""
+    width = F.lit(0)
+    for name, kind in df.dtypes:
+        width = width + (F.coalesce(F.octet_length(name), F.lit(0)) + 16 if kind in ("string", "binary") else F.lit(64 if kind.startswith("struct") else 16))
+    return df.agg(F.sum(width.cast("long"))).first()[0] or 0
+
+
+def attach_small(big: DataFrame, small: DataFrame, on: str | list[str], max_bytes: int, how: str = "inner") -> DataFrame:
     """Join ``small`` onto ``big``, broadcasting it only when it is proven small.
 
-    ``small`` is cached and counted; up to ``max_rows`` rows it is broadcast,
+    ``small`` is cached and measured; up to ``max_bytes`` it is broadcast,
     beyond that the join shuffles both sides and adaptive execution splits
     skewed keys. The cache stays until :func:`release_small_tables`, so the
     returned DataFrame does not recompute it; streaming sinks release after
     every micro-batch.
     """
     small = hold(small)
-    if small.count() <= max_rows:
+    if row_bytes(small) <= max_bytes:
         small = F.broadcast(small)
     return big.join(small, on, how)
 
 
 # Anchor and lookup tables hold one row per coin (or per requested name);
-# up to this many rows they are broadcast to every task.
-BROADCAST_ROWS = 2_000_000
+# up to this size they are broadcast to every task.
+BROADCAST_BYTES = 64 << 20
 
 
 # Why a row cannot be stored as a tick, checked in this order.

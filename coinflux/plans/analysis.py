@@ -100,9 +100,9 @@ def horizon_baselines(rows: DataFrame) -> DataFrame:
 
 def price_change_custom_horizons(rows: DataFrame, horizons: Sequence[int] = CUSTOM_HORIZON_SECONDS) -> DataFrame:
     """Percent change of every coin over caller-given horizons in seconds; repeats count once."""
-    secs = sorted({int(h) for h in horizons})
-    if any(h <= 0 or h != float(h) for h in secs):
+    if any(h <= 0 or h != int(h) for h in horizons):
         raise ValueError("horizons must be positive whole seconds")
+    secs = sorted({int(h) for h in horizons})
     hz = [(f"s{h}", h) for h in secs]
     long = changes_long(baselines_wide(rows, hz), hz)
     return long.select(COIN, "horizon_seconds", "current_price", "change_pct")
@@ -111,7 +111,7 @@ def price_change_custom_horizons(rows: DataFrame, horizons: Sequence[int] = CUST
 def price_change_as_of(rows: DataFrame, as_of: datetime | str) -> DataFrame:
     """The analysis as it stood at ``as_of``: only ticks at or before it count.
 
-    The time filter reaches the scan, so date-partitioned tables prune files.
+    The time filter reaches the scan, which skips row groups outside it.
     """
     instant = F.lit(as_of).cast("timestamp")
     return price_change(rows.where(F.col(TS) <= instant))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinflux.operators.ranking import global_position
-from coinflux.operators.ticks import BATCH, COIN, PRICE, TS, clean_ticks, usable_price
+from coinflux.operators.ticks import BATCH, BROADCAST_BYTES, COIN, PRICE, TS, attach_small, clean_ticks, usable_price
 
 
 def coin_list(history: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def unwatched_coins(history: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Stored coin names that equal no watchlist entry exactly, with their row counts."""
     per_coin = history.groupBy(COIN).agg(F.count(F.lit(1)).alias("rows"))
     watched = watchlist.select(COIN).distinct()
-    return per_coin.join(F.broadcast(watched), COIN, "left_anti").select(COIN, "rows")
+    return attach_small(per_coin, watched, COIN, BROADCAST_BYTES, "left_anti").select(COIN, "rows")
 
 
 def approx_coins_per_day(history: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from coinflux.functions.change import shift_back
 from coinflux.operators.probe import asof_probe
-from coinflux.operators.ticks import BROADCAST_ROWS, COIN, PRICE, TS, attach_small, clean_ticks, hold, stored_rows
+from coinflux.operators.ticks import BROADCAST_BYTES, COIN, PRICE, TS, attach_small, clean_ticks, hold, stored_rows
 
 HORIZON_SECONDS = 600
 TRAIN_SHARE = 0.8
@@ -40,7 +40,7 @@ def labelled_ticks(history: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -
     ahead = asof_probe(probes, rows, "ahead", COIN, out="future")
     both = asof_probe(ahead, rows, "before", COIN, out="prev")
     latest = ticks.groupBy(COIN).agg(F.max(TS).alias("last_ts"))
-    return attach_small(both, latest, COIN, BROADCAST_ROWS).select(
+    return attach_small(both, latest, COIN, BROADCAST_BYTES).select(
         COIN,
         TS,
         PRICE,
@@ -69,8 +69,8 @@ def up_down_next_10m(history: DataFrame, prior_weight: float = 20.0, horizon_sec
     per_move = train.groupBy(COIN, "move").agg(
         F.count(F.lit(1)).alias("nm"), F.sum(F.col("up").cast("double")).alias("km")
     )
-    scored = attach_small(test, per_coin, COIN, BROADCAST_ROWS, "left")
-    scored = attach_small(scored, per_move, [COIN, "move"], BROADCAST_ROWS, "left")
+    scored = attach_small(test, per_coin, COIN, BROADCAST_BYTES, "left")
+    scored = attach_small(scored, per_move, [COIN, "move"], BROADCAST_BYTES, "left")
     coin_rate = F.coalesce(F.col("coin_rate"), F.lit(overall))
     prob = (F.coalesce(F.col("km"), F.lit(0.0)) + a * coin_rate) / (F.coalesce(F.col("nm"), F.lit(0)) + a)
     return scored.select(

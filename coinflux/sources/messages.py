@@ -7,7 +7,8 @@ space allowed, other fields ignored) holds a JSON number other than NaN. Its
 tick is ``(record timestamp, key as text, that number)``. Zero, negative and
 infinite prices are kept.
 
-The value is parsed with ``from_json`` into a double field. That parse
+The value is parsed with ``from_json`` into a double field, inside a wrapper
+whose end must be reached, so text after the object makes a record invalid. That parse
 already refuses booleans, objects, arrays and quoted numbers, and yields NaN
 for ``NaN``; the one string it coerces is a quoted infinity such as
 ``"Infinity"``. So only infinite results are parsed a second time into a
@@ -45,7 +46,14 @@ def payload_field(value: Column, currency: str = "usd") -> Column:
 
 def payload_number(value: Column, currency: str = "usd") -> Column:
     """Field ``currency`` of a UTF-8 JSON value parsed as a double (null when not a number or quoted)."""
-    return F.from_json(value.cast("string"), f"`{currency}` double").getField(currency)
+    return only_value(value.cast("string"), f"struct<`{currency}`: double>").getField(currency)
+
+
+def only_value(text: Column, kind: str) -> Column:
+    """``text`` parsed as ``kind``; null unless it is one JSON value with nothing but white space around it."""
+    wrapped = F.from_json(F.concat(F.lit('{"all": ['), text, F.lit('], "end": 1}')), f"`all` array<{kind}>, `end` int")
+    held = wrapped.getField("all")
+    return F.when((wrapped.getField("end") == 1) & (F.size(held) == 1), F.get(held, F.lit(0)))
 
 
 def checked_price(number: Column, value: Column, currency: str = "usd") -> Column:

@@ -87,10 +87,11 @@ def read_generation(spark: SparkSession, root: str) -> DataFrame:
 def write_partitioned(df: DataFrame, root: str, date_col: str, sort_cols: list[str]) -> str:
     """Write a new generation of ``root`` partitioned by ``date_col``, each file sorted by ``sort_cols``.
 
-    Rows are clustered by date before writing so each date becomes few files,
-    and sorted inside them so readers can skip row groups by coin and time.
+    Rows are dealt out by ranges of date and ``sort_cols``: a small date becomes
+    one file, a busy one is spread over several tasks. Each file is sorted, so
+    readers can skip row groups by coin and time.
     """
-    clustered = df.repartition(date_col).sortWithinPartitions(date_col, *sort_cols)
+    clustered = df.repartitionByRange(date_col, *sort_cols).sortWithinPartitions(date_col, *sort_cols)
     return write_generation(clustered, root, [date_col])
 
 
@@ -116,7 +117,8 @@ def append_new(
     spark = df.sparkSession
     new = df
     if _exists(spark, path):
-        held = spark.read.parquet(path)
+        # With its schema given, a folder that a failed first write left empty reads as no rows.
+        held = spark.read.schema(df.schema).parquet(path)
         if prune_on:
             values = [r[0] for r in df.select(prune_on).distinct().collect()]
             held = held.where(F.col(prune_on).isin(values))
@@ -150,7 +152,9 @@ def jdbc_table_exists(spark: SparkSession, url: str, table: str, props: dict[str
         jprops.setProperty(k, v)
     conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
     try:
-        rs = conn.getMetaData().getTables(None, None, table.upper(), None)
+        about = conn.getMetaData()
+        stored = table.lower() if about.storesLowerCaseIdentifiers() else table.upper() if about.storesUpperCaseIdentifiers() else table
+        rs = about.getTables(None, None, stored, None)
         found = rs.next()
         rs.close()
         return bool(found)
