@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinflux.jobs import job
 from coinflux.operators.ticks import stored_rows
-from coinflux.plans import analysis, catalog, history
-from coinflux.sources.tables import API_REQUESTS, TICK_HISTORY, WATCHLIST, read_table
+from coinflux.plans import analysis, catalog, coverage, history
+from coinflux.sources.tables import API_REQUESTS, QUOTE_SNAPSHOTS, TICK_HISTORY, WATCHLIST, read_table
 
 # The coin asked about by the single-coin jobs when none is given: the one
 # coin that every poll quotes.
@@ -132,3 +132,21 @@ def approx_coins_per_day(spark: SparkSession, folder: str) -> DataFrame:
 def validate_tick_history(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of the stored table that break its key or miss a price."""
     return catalog.validate_tick_history(read_table(spark, folder, TICK_HISTORY))
+
+
+@job
+def price_change_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Open, high, low and close price per coin and UTC hour."""
+    return coverage.price_change_rollup(read_table(spark, folder, TICK_HISTORY))
+
+
+@job
+def stale_coins(spark: SparkSession, folder: str) -> DataFrame:
+    """Coins without a tick in the last day of the history."""
+    return coverage.stale_coins(read_table(spark, folder, TICK_HISTORY))
+
+
+@job
+def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps of over an hour in each coin's history, with the snapshot quotes that could fill them."""
+    return coverage.history_gaps(read_table(spark, folder, TICK_HISTORY), read_table(spark, folder, QUOTE_SNAPSHOTS))
