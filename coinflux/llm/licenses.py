@@ -71,9 +71,12 @@ def without_marks(text: Column) -> Column:
 def digest(plain: Column) -> Column:
     """Digest of a text that ``without_marks`` has cleaned, with line ends as spaces and one spelling for each term."""
     joined = F.trim(F.regexp_replace(plain, r"\s+", " "))
+    spelled = joined
     for pattern, replacement in SPELLINGS.items():
-        joined = F.regexp_replace(joined, pattern, replacement)
-    return F.sha2(F.trim(joined), 256)
+        spelled = F.regexp_replace(spelled, pattern, replacement)
+    # Most lines hold none of the terms; one search tells, instead of a replacement for each.
+    any_term = "|".join(f"(?:{pattern})" for pattern in SPELLINGS)
+    return F.sha2(F.trim(F.when(joined.rlike(any_term), spelled).otherwise(joined)), 256)
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", known: Mapping[str, list[str]] = KNOWN) -> DataFrame:

@@ -147,8 +147,9 @@ def _plan_sources(blocks: DataFrame, weights: Sequence[float], most: int, shards
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", shards: int = 64, seed: int = 17, **settings) -> DataFrame:
     """The mix itself: a row for each copy, with its ``shard``, each shard in random order.
 
-    Other settings are those of ``plan_mix``. All columns of ``docs`` are kept,
-    but one named ``shard`` is replaced.
+    Rows are ordered by shard over all partitions, and a large shard takes several
+    of them. Other settings are those of ``plan_mix``. All columns of ``docs`` are
+    kept, but one named ``shard`` is replaced.
     """
     kept = without(docs, "shard")
     # The plan sees only what it needs, so that no input column can clash with its own.
@@ -156,7 +157,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return (
         plan_mix(packed, "id", "text", "source", shards=shards, seed=seed, **settings)
         .select("id", "row", F.posexplode("shards").alias("copy", "shard"))
-        .repartition(shards, "shard")
-        .sortWithinPartitions("shard", F.xxhash64(F.lit(seed + 1), "id", "copy"))
+        .select("row", "shard", F.xxhash64(F.lit(seed + 1), "id", "copy").alias("place"))
+        .repartitionByRange("shard", "place")
+        .sortWithinPartitions("shard", "place")
         .select("row.*", "shard")
     )
