@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coinflux.functions.change import CUSTOM_HORIZON_SECONDS, DEFAULT_HORIZONS, shift_back
 from coinflux.operators.asof import baselines_wide, changes_long
-from coinflux.operators.ticks import COIN, TS
+from coinflux.operators.ticks import BROADCAST_BYTES, COIN, PICK, TS, attach_small
 
 ANALYSIS_COLUMNS = ("coin_name", "current_price", "change_1h_pct", "change_24h_pct", "change_7d_pct")
 
@@ -120,13 +120,13 @@ def price_change_as_of(rows: DataFrame, as_of: datetime | str) -> DataFrame:
 def latest_per_coin(rows: DataFrame) -> DataFrame:
     """Newest tick of every coin and how many ticks (distinct times) it has.
 
-    The newest tick comes from the as-of anchor pass; the count of distinct
-    times exchanges on (coin, time), so a hot coin is spread over all tasks.
+    One pass finds the distinct times, exchanged on (coin, time) so that a hot
+    coin is spread over all tasks; a second one reads the price at the newest.
     """
-    latest = baselines_wide(rows, ())
-    counts = rows.groupBy(COIN).agg(F.count_distinct(TS).alias("ticks"))
-    return latest.join(counts, COIN).select(
-        COIN, "latest_ts", F.col("current_price").alias("latest_price"), "ticks"
+    times = rows.select(COIN, TS).distinct().groupBy(COIN).agg(F.max(TS).alias(TS), F.count(F.lit(1)).alias("ticks"))
+    newest = attach_small(rows, times, [COIN, TS], BROADCAST_BYTES)
+    return newest.groupBy(COIN, TS, "ticks").agg(F.max(PICK).alias(PICK)).select(
+        COIN, F.col(TS).alias("latest_ts"), F.col(f"{PICK}.price").alias("latest_price"), "ticks"
     )
 
 

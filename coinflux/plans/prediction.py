@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from coinflux.functions.change import shift_back
 from coinflux.operators.probe import asof_probe
-from coinflux.operators.ticks import BROADCAST_BYTES, COIN, PRICE, TS, attach_small, clean_ticks, hold, stored_rows
+from coinflux.operators.ticks import BROADCAST_BYTES, COIN, PRICE, TS, attach_small, clean_ticks, stored_rows
+from coinflux.session import shared_dir
 
 HORIZON_SECONDS = 600
 TRAIN_SHARE = 0.8
@@ -53,7 +54,8 @@ def labelled_ticks(history: DataFrame, horizon_seconds: int = HORIZON_SECONDS) -
 
 def up_down_next_10m(history: DataFrame, prior_weight: float = 20.0, horizon_seconds: int = HORIZON_SECONDS) -> DataFrame:
     """Probability that each tick after the split is followed by a higher price ten minutes later."""
-    ticks = hold(labelled_ticks(history, horizon_seconds))
+    shared_dir(history.sparkSession)
+    ticks = labelled_ticks(history, horizon_seconds).checkpoint()
     span = ticks.agg(F.min(F.unix_micros(TS)).alias("lo"), F.max(F.unix_micros(TS)).alias("hi")).first()
     lo_us, hi_us = span["lo"] or 0, span["hi"] or 0
     cut = F.timestamp_micros(F.lit(lo_us + int((hi_us - lo_us) * TRAIN_SHARE)))

@@ -74,23 +74,28 @@ def merged_rows(history: DataFrame, added: DataFrame, batch_id: int) -> DataFram
 
 
 def ingest_quality_summary(records: DataFrame, history: DataFrame) -> DataFrame:
-    """Per topic partition: records read, refused by reason, valid, distinct, already stored and new."""
-    decoded = messages.classify(records)
-    counts = decoded.groupBy("topic", "partition").agg(
+    """Per topic partition: records read, refused by reason, valid, distinct, already stored and new.
+
+    Each record is decoded once. Records are counted per tick first; the refused
+    ones, which have none, share one group in each partition.
+    """
+    valid = F.col("reason").isNull()
+    per_tick = messages.classify(records).groupBy(
+        "topic", "partition", F.when(valid, F.col(TS)).alias(TS), F.when(valid, F.col(COIN)).alias(COIN)
+    ).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("reason") == messages.NULL_KEY, 1)).alias("null_key"),
         F.count(F.when(F.col("reason") == messages.NULL_VALUE, 1)).alias("null_value"),
         F.count(F.when(F.col("reason") == messages.BAD_PAYLOAD, 1)).alias("bad_payload"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
+        F.count(F.when(valid, 1)).alias("valid"),
     )
-    pairs = decoded.where(F.col("reason").isNull()).select("topic", "partition", TS, COIN).distinct()
-    stored = stored_pairs(history, pairs).withColumn("_stored", F.lit(1))
-    flagged = pairs.join(stored, [TS, COIN], "left")
-    per_part = flagged.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("distinct_ticks"),
+    stored = stored_pairs(history, records).withColumn("_stored", F.lit(1))
+    counted = ["messages", "null_key", "null_value", "bad_payload", "valid"]
+    out = per_tick.join(stored, [TS, COIN], "left").groupBy("topic", "partition").agg(
+        *[F.sum(name).alias(name) for name in counted],
+        F.count(F.col(COIN)).alias("distinct_ticks"),
         F.count(F.col("_stored")).alias("already_stored"),
     )
-    out = counts.join(per_part, ["topic", "partition"], "left").fillna(0, ["distinct_ticks", "already_stored"])
     return out.select(
         "topic",
         "partition",

@@ -130,6 +130,11 @@ def append_new(
     writer.parquet(path)
 
 
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that :func:`append_new` wrote, with the columns of ``schema`` only; no rows while nothing was appended."""
+    return spark.read.schema(schema).parquet(path).select(*spark.createDataFrame([], schema).columns)
+
+
 def jdbc_execute(spark: SparkSession, url: str, statement: str, props: dict[str, str] | None = None) -> None:
     """Run one DDL statement over JDBC from the driver (table creation only)."""
     jvm = spark.sparkContext._jvm

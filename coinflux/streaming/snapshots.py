@@ -10,6 +10,8 @@ from coinflux.plans import snapshots as plans
 from coinflux.sources import sinks
 from coinflux.streaming.ingest import append_unseen
 
+MESSAGE_SCHEMA = "snapshot_id bigint, key binary, value binary, timestamp timestamp"
+
 
 class SnapshotIngest:
     """``foreachBatch`` sink appending the batch's usd snapshot ticks whose pair the table lacks.
@@ -44,7 +46,9 @@ class SnapshotMessages:
         if batch.isEmpty():
             return
         records = plans.snapshots_to_messages(batch, self.watchlist, self.currency)
+        records = records.withColumn("poll_date", F.to_date("timestamp")).persist()
         try:
-            sinks.append_new(records.withColumn("batch", F.lit(epoch_id).cast("long")), self.out, ["snapshot_id", "key"])
+            sinks.append_new(records, self.out, ["snapshot_id", "key"], ["poll_date"], prune_on="poll_date")
         finally:
+            records.unpersist()
             release_small_tables()

@@ -62,6 +62,26 @@ def test_late_baseline_duplicates_and_empty_batch(spark):
     assert stored_now.where(F.col("timestamp") == F.lit(D(2024, 1, 8, 12))).first().price_usd == 125.0
 
 
+def test_young_coin_meets_an_older_late_tick(spark):
+    root = tempfile.mkdtemp(prefix="run-young-")
+    table, landing, out, ckpt = (os.path.join(root, n) for n in ("table", "landing", "analysis", "ckpt"))
+    stored = [(D(2024, 1, 8, 11), "young", 100.0, 1), (D(2024, 1, 8, 12), "young", 125.0, 1)]
+    spark.createDataFrame(stored, "timestamp timestamp, coin_name string, price_usd double, batch_id long").write.parquet(table)
+    sink = ingest.TopicIngest(table, 2, refresh=[live.LivePriceChange(table, out)])
+
+    def after(rows, offset):
+        core.land_topic(record_rows(spark, rows, offset), landing)
+        core.run_available(core.topic_files_stream(spark, landing), sink, ckpt)
+        found = {r.coin_name: tuple(r)[1:] for r in live.LivePriceChange.current(spark, out).collect()}
+        # Every coin has a bound, so no batch reads the whole history.
+        assert live.VersionedTable(out, ["coin_name"]).read(spark).where("since is null").count() == 0
+        return found
+
+    assert after([("young", '{"usd": 150}', D(2024, 1, 8, 13))], 0) == {"young": (150.0, 20.0, None, None)}
+    late = [("young", '{"usd": 50}', D(2024, 1, 1, 6)), ("new", '{"usd": 1}', D(2024, 1, 8, 13))]
+    assert after(late, 10) == {"young": (150.0, 20.0, 200.0, 200.0), "new": (1.0, None, None, None)}
+
+
 def test_buffer_roll(spark):
     root = tempfile.mkdtemp(prefix="run-buffer-")
     table, landing, out, ckpt = (os.path.join(root, n) for n in ("table", "landing", "buffer", "ckpt"))
