@@ -236,15 +236,18 @@ def ngram_join(
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """Keep one document of each class: the one with the smallest id, once.
 
-    Documents with a null id or a null text stay. Other settings are those of ``ngram_join``.
+    Documents with a null id or a null text stay. Of several texts under one id the
+    one that ``ngram_join`` compares stays. Other settings are those of ``ngram_join``.
     """
     classes = ngram_join(docs, id_col, text_col, **settings).checkpoint()
     surplus = classes.where(F.col("class_id") != F.col(id_col)).select(F.col(id_col).alias("__surplus"))
     if surplus.count() <= BROADCAST_IDS:
         surplus = F.broadcast(surplus)
     docs = without(docs, "__surplus")
-    kept = docs.join(surplus, F.col(id_col).cast("long") == F.col("__surplus"), "left_anti")
-    repeated = docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(kept.where(F.col(id_col).isNull()))
+    compared = F.col(id_col).isNotNull() & F.col(text_col).isNotNull()
+    repeated = docs.where(compared).groupBy(id_col).count().where("count > 1")
+    if not repeated.isEmpty():
+        row = F.struct(*[f"`{c}`" for c in docs.columns])
+        once = docs.where(compared).groupBy(F.col(id_col).alias("__id")).agg(F.min_by(row, F.md5(text_col)).alias("row"))
+        docs = once.select("row.*").unionByName(docs.where(~compared))
+    return docs.join(surplus, (F.col(id_col).cast("long") == F.col("__surplus")) & F.col(text_col).isNotNull(), "left_anti")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -58,6 +59,14 @@ def test_near_duplicates_against_all_pairs(spark):
     assert ngram_join.ngram_join(docs.limit(0)).collect() == []
 
 
+def test_repeated_ids_keep_the_compared_text(spark):
+    # Made-up rows: three texts under one id, one of them null.
+    rows = [(1, "one text"), (1, "another text"), (1, None), (2, "a third")]
+    kept = ngram_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    least = min(("one text", "another text"), key=lambda t: hashlib.md5(t.encode()).digest())
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, least), (1, None), (2, "a third")], key=str)
+
+
 def test_bands_reach_the_recall():
     bands, rows = ngram_join.choose_bands(0.8, 0.9999)
     assert bands * rows <= 128 and 1 - (1 - 0.8**rows) ** bands >= 0.9999

@@ -118,10 +118,12 @@ def test_chats_keep_only_maximal_conversations(spark):
     long = [("system", "be kind"), ("user", "hi"), ("assistant", "hello <|user|> there"), ("user", None)]
     logs = {1: long[:2], 2: long, 3: long, 4: long[:1] + [("user", "other")], 5: [(None, "")], 6: long[1:3]}
     rows = [(c, i, r, t, "x") for c, turns in logs.items() for i, (r, t) in enumerate(turns)]
-    rows += rows[:2] + [(None, None, "user", "lost", "x")]
+    rows += rows[:2] + [(None, None, "user", "lost", "x"), (None, 1, "us<|er", "stray", "x"), (None, 0, "system", "be kind", "x")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, chat string")
-    found = {r.conv_id: (r.n_turns, r.chat) for r in chat.format_chats(turns).collect()}
-    assert sorted(found, key=str) == sorted([2, 4, 5, 6, None], key=str)
+    chats = chat.format_chats(turns).collect()
+    found = {r.conv_id: (r.n_turns, r.chat) for r in chats}
+    assert sorted((r.conv_id for r in chats), key=str) == sorted([2, 4, 5, 6, None, None], key=str)
+    assert {r.chat for r in chats if r.conv_id is None} == {"<|user|>\nlost", "<|us< |er|>\nstray"}
     assert found[2] == (4, "<|system|>\nbe kind\n<|user|>\nhi\n<|assistant|>\nhello < |user|> there\n<|user|>\n")
     assert chat.format_chats(turns.limit(0)).collect() == []
 
