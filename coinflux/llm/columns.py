@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import coinflux
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Pattern of one word: a run of characters other than space, tab, line feed,
 #: vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_ROWS = 1000
 
 
 def without(df: DataFrame, *names: str) -> DataFrame:
@@ -30,8 +32,15 @@ def word_count(text: str) -> F.Column:
 
 
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``df.mapInArrow``, with Python workers that find this library where the caller did."""
+    """``df.mapInArrow``, with Python workers that find this library where the caller did.
+
+    ``function`` gets at most ``BATCH_ROWS`` rows at a time, so that few texts are held as Python strings.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batch.slice(at, BATCH_ROWS) for batch in batches for at in range(0, batch.num_rows, BATCH_ROWS))
+
     env = df.sparkSession.sparkContext.environment
     paths = [os.path.dirname(os.path.dirname(coinflux.__file__)), *env.get("PYTHONPATH", "").split(os.pathsep)]
     env["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(cut, schema)

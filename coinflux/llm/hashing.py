@@ -83,7 +83,7 @@ def words(texts: Sequence[str], letters_only: bool) -> Words:
     return Words(sums, inverse, start, end, np.searchsorted(start, ends))
 
 
-def batches(texts: Sequence[str], characters: int = 1 << 20) -> Iterator[slice]:
+def batches(texts: Sequence[str], characters: int = 1 << 18) -> Iterator[slice]:
     """Cut a sequence of texts into slices of about so many characters; a longer text stands alone."""
     at = size = 0
     for i, text in enumerate(texts):
