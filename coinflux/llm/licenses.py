@@ -8,7 +8,10 @@ count as a text, so a one-line notice inside a document is found as well.
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ SPELLINGS = {
     r"\b(?:released|distributed|published|available) under\b": "licensed under",
     r"\b(?:this|the) (?:work|software|program|file|document|text) is licensed under\b": "licensed under",
     r"\bhttps\b": "http",
+    r"\bneither the names? (?:[^ ]+ ){1,12}?nor the names of\b": "neither the name of the copyright holder nor the names of",
 }
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -44,17 +48,63 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
-#: Licence texts and one-line notices by SPDX identifier. Callers may add their own.
-KNOWN = {
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
+an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+specific language governing permissions and limitations under the License."""
+
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+BSD_CONDITIONS = [
+    """Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.""",
+    """Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.""",
+    """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.""",
+]
+
+
+def _bsd(conditions: list[str]) -> list[str]:
+    """The text with these conditions, numbered or not."""
+    start = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    end = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+    return ["\n".join([start, *listed, end]) for listed in (conditions, [f"{i}. {c}" for i, c in enumerate(conditions, 1)])]
+
+
+def _gnu_headers() -> dict[str, list[str]]:
+    """The statements that GNU licences ask for at the start of each file."""
+    found = defaultdict(list)
+    for short, name, versions in (("GPL", "", ("2", "3")), ("LGPL", "Lesser ", ("2.1", "3")), ("AGPL", "Affero ", ("3",))):
+        for version in versions:
+            spdx = f"{short}-{version if '.' in version else version + '.0'}"
+            for kind in ("program", "library", "file", "software"):
+                start = f"This {kind} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}General Public License"
+                found[f"{spdx}-or-later"].append(f"{start} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+                found[f"{spdx}-only"] += [f"{start} as published by the Free Software Foundation, version {version}.", f"{start} version {version} as published by the Free Software Foundation."]
+    return found
+
+
+NOTICES = {
     "MIT": ["MIT License\n" + MIT, MIT, "Licensed under the MIT License."],
     "ISC": ["ISC License\n" + ISC, ISC, "Licensed under the ISC License."],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", 'Licensed under the Apache License, Version 2.0 (the "License");', APACHE_HEADER],
     "GPL-2.0-only": ["Licensed under the GNU General Public License, version 2."],
     "GPL-3.0-only": ["Licensed under the GNU General Public License, version 3."],
+    "LGPL-2.1-only": ["Licensed under the GNU Lesser General Public License, version 2.1."],
     "LGPL-3.0-only": ["Licensed under the GNU Lesser General Public License, version 3."],
     "AGPL-3.0-only": ["Licensed under the GNU Affero General Public License, version 3."],
-    "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "Licensed under the 3-Clause BSD License."],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, Version 2.0.", MPL_HEADER],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "Licensed under the 3-Clause BSD License.", *_bsd(BSD_CONDITIONS)],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", "Licensed under the 2-Clause BSD License.", *_bsd(BSD_CONDITIONS[:2])],
     "CC0-1.0": ["Licensed under CC0 1.0.", "Licensed under the Creative Commons Zero 1.0 License."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Licensed under the Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "Licensed under the Creative Commons Attribution-ShareAlike 4.0 International License."],
@@ -62,6 +112,24 @@ KNOWN = {
 }
 
 
+def _shipped() -> dict[str, list[str]]:
+    """Full texts from the files of this package; also without what stands before the preamble and after the terms."""
+    found = {}
+    for file in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        terms = re.search(r"(?:^\s*Preamble\s*$.*|\A.*)END OF TERMS AND CONDITIONS", text, re.DOTALL | re.MULTILINE)
+        found[file.stem] = [text, terms[0]] if terms else [text]
+    return found
+
+
+def _joined(*parts: Mapping[str, list[str]]) -> dict[str, list[str]]:
+    return {name: [text for part in parts for text in part.get(name, [])] for name in dict.fromkeys(name for part in parts for name in part)}
+
+
+#: Licence texts, headers and one-line notices by SPDX identifier. Callers may add their own.
+KNOWN = _joined(NOTICES, _gnu_headers(), _shipped())
+
+
 def without_marks(text: Column) -> Column:
     """Lower-case text without copyright lines; punctuation and spaces shrink to one space, line ends stay."""
     plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\b|\(c\)|©)(?=.*\d{4}|[^\n]*\ball rights)[^\n]*$", "")

@@ -151,6 +151,16 @@ def test_licences_by_canonical_digest(spark):
     assert {d for d, _, _ in found} == {0, 1, 2, 7}
 
 
+def test_full_licence_texts_and_headers(spark):
+    shipped = {name: max(texts, key=len) for name, texts in licenses.KNOWN.items() if max(map(len, texts)) > 1000}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "Unlicense"} <= set(shipped)
+    names = sorted(shipped)
+    texts = [shipped[name] for name in names] + ['Hello.\nLicensed under the Apache License, Version 2.0 (the "License");\n']
+    found = {tuple(r) for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert {(i, 0, name) for i, name in enumerate(names)} <= found
+    assert (len(names), 2, "Apache-2.0") in found
+
+
 def test_shards_are_even_and_stable(spark):
     names = {f"s{i}": 1 for i in range(10)}
     before, after = sharding.fill_table(names), sharding.fill_table({k: w for k, w in names.items() if k != "s3"})
