@@ -1,9 +1,10 @@
 """Find known licence texts by digest.
 
 A text is brought to a canonical form, so that case, punctuation, white space,
-copyright lines and equivalent spellings make no difference, and its digest is
-joined with those of known licences. Both a whole document and each of its lines
-count as a text, so a one-line notice inside a document is found as well.
+copyright statements and equivalent spellings make no difference. Wherever the
+first words of a known licence occur, as many words as that licence has are
+digested, and the digest is joined with those of the known ones. So a licence is
+found as a whole document, as a line, and wrapped over lines inside a document.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Mapping
+from itertools import count
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -22,12 +24,14 @@ SPELLINGS = {
     r"\bcopyright (?:owner|holder)": "copyright holder",
     r"\bsub license": "sublicense",
     r"\bnon commercial": "noncommercial",
-    r"\b(?:version |v)(\d+)(?: 0)?\b": "version $1",
+    r"\b(?:version |v)(?<number>\d+)(?: 0)?\b": "version ${number}",
     r"\b(?:released|distributed|published|available) under\b": "licensed under",
     r"\b(?:this|the) (?:work|software|program|file|document|text) is licensed under\b": "licensed under",
     r"\bhttps\b": "http",
     r"\bneither the names? (?:[^ ]+ ){1,12}?nor the names of\b": "neither the name of the copyright holder nor the names of",
 }
+#: Words at the start of a known text that are searched for.
+FIRST_WORDS = 4
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -131,39 +135,84 @@ KNOWN = _joined(NOTICES, _gnu_headers(), _shipped())
 
 
 def without_marks(text: Column) -> Column:
-    """Lower-case text without copyright lines; punctuation and spaces shrink to one space, line ends stay."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\b|\(c\)|©)(?=.*\d{4}|[^\n]*\ball rights)[^\n]*$", "")
+    """Lower-case text without copyright statements; punctuation and spaces shrink to one space, line ends stay.
+
+    A statement ends with its line, or where a sentence about the licence begins.
+    """
+    opening = r"[.,;:)\]-]\s*(?:licen[cs]ed|released|distributed|published|available|permission|redistribution|(?:this|the) (?:work|software|program|library|file|document|text|source code))\b"
+    statement = rf"(?:copyright\b|\(c\)|©)(?=.*\d{{4}}|[^\n]*\ball rights)(?:[^\n]*?(?={opening})|[^\n]*)"
+    plain = F.regexp_replace(F.lower(text), rf"(?m)^[^\p{{L}}\p{{N}}\n(©]*(?:{statement}|all rights reserved\W*$)", "")
     return F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
 
 
-def digest(plain: Column) -> Column:
-    """Digest of a text that ``without_marks`` has cleaned, with line ends as spaces and one spelling for each term."""
-    joined = F.trim(F.regexp_replace(plain, r"\s+", " "))
-    spelled = joined
-    for pattern, replacement in SPELLINGS.items():
-        spelled = F.regexp_replace(spelled, pattern, replacement)
-    # Most lines hold none of the terms; one search tells, instead of a replacement for each.
-    any_term = "|".join(f"(?:{pattern})" for pattern in SPELLINGS)
-    return F.sha2(F.trim(F.when(joined.rlike(any_term), spelled).otherwise(joined)), 256)
+def _over_lines(pattern: str, replacement: str) -> tuple[str, str]:
+    """A spelling whose words may stand on several lines; the line ends stay, after its first word."""
+    number = count()
+    pattern = pattern.replace("[^ ]", r"[^\s]")
+    pattern = re.sub(" ", lambda _: f"(?<gap{next(number)}>[ \n]+)", pattern)
+    first, space, others = replacement.partition(" ")
+    return pattern, first + "".join(f"${{gap{i}}}" for i in range(next(number))) + space + others
+
+
+def spelled(plain: Column) -> Column:
+    """One spelling for each term in a text that ``without_marks`` has cleaned."""
+    rules = [_over_lines(*rule) for rule in SPELLINGS.items()]
+    changed = plain
+    for pattern, replacement in rules:
+        changed = F.regexp_replace(changed, pattern, replacement)
+    # Most texts hold none of the terms; one search tells, instead of a replacement for each.
+    any_term = "|".join(f"(?:{re.sub(r'[?]<[a-z]+[0-9]*>', '?:', pattern)})" for pattern, _ in rules)
+    return F.when(plain.rlike(any_term), changed).otherwise(plain)
+
+
+def _starts(firsts: set[str]) -> str:
+    """Pattern of the places where one of these word sequences begins."""
+    by_word = defaultdict(set)
+    for first in firsts:
+        word, _, others = first.partition(" ")
+        by_word[word].add("".join(rf"[ \n]+{w}" for w in others.split()))
+    return r"(?<=[ \n])(?=(?:" + "|".join(f"{word}(?:{'|'.join(sorted(others))})" for word, others in sorted(by_word.items())) + r")(?:[ \n]|$))"
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", known: Mapping[str, list[str]] = KNOWN) -> DataFrame:
     """Every licence text found: ``<id_col>, line, license``.
 
-    ``line`` counts from 1; 0 stands for the whole document. A document of one
-    line is reported once, as a whole. Null and empty texts, and lines without
-    letters or digits, match nothing. A document that stands twice in the input is
-    reported twice.
+    ``line`` is the one where the text starts, counted from 1; 0 stands for the
+    whole document. A known text counts if it ends with a line: further words on
+    its last line may change what it says. One that stands inside another is
+    reported as well. Null and empty texts match nothing. A document that stands
+    twice in the input is reported twice.
     """
     session = docs.sparkSession
     texts = session.createDataFrame([(name, text) for name, all_ in known.items() for text in all_], "license string, known string")
-    cleaned = texts.select("license", without_marks(F.col("known")).alias("plain"))
-    licences = cleaned.select("license", digest(F.col("plain")).alias("digest")).distinct()
-    # Spelling changes a text's length by less than half, so a much longer one is no known licence.
-    longest = 2 * max(len(text) for all_ in known.values() for text in all_)
-    plain = docs.select(F.col(id_col).alias("__id"), without_marks(F.col(text_col)).alias("plain"))
-    lines = F.split(F.trim(F.col("plain")), "\n")
-    units = plain.select("__id", F.col("plain"), lines.alias("lines"))
-    units = units.select("__id", F.posexplode(F.concat(F.array("plain"), F.when(F.size("lines") > 1, F.col("lines")).otherwise(F.array().cast("array<string>")))).alias("line", "unit"))
-    short = units.where(F.length("unit").between(3, longest))
-    return short.select("__id", "line", digest(F.col("unit")).alias("digest")).join(licences, "digest").select(F.col("__id").alias(id_col), "line", "license")
+    cleaned = texts.select("license", without_marks(F.col("known")).alias("plain")).select("license", spelled(F.col("plain")).alias("plain"))
+    forms = {(r["license"], " ".join(r["plain"].split())) for r in cleaned.where("plain is not null").collect()}
+    forms = sorted((name, form, form.count(" ") + 1) for name, form in forms if form)
+    if not forms:
+        return docs.select(id_col, F.lit(0).alias("line"), F.lit("").alias("license")).limit(0)
+    licences = session.createDataFrame(forms, "license string, form string, words int").select("license", F.sha2("form", 256).alias("digest"))
+    sizes = sorted({(" ".join(form.split()[:FIRST_WORDS]), words) for _, form, words in forms})
+    candidates = F.array(*[F.struct(F.lit(first).alias("first"), F.lit(words).alias("words")) for first, words in sizes])
+
+    def rest(most: Column | int) -> Column:
+        """The text from a start on, with at least ``most`` words if it has them, and one character between words."""
+        joined = F.array_join(F.slice("parts", F.col("start") + 1, most), "")
+        return F.regexp_replace(F.regexp_replace(joined, r" *\n[ \n]*", "\n"), " +", " ")
+
+    # The row number also keeps filters from being moved below the costly steps, which would then run twice.
+    plain = docs.select(F.col(id_col).alias("__id"), F.monotonically_increasing_id().alias("row"), without_marks(F.col(text_col)).alias("plain"))
+    whole = plain.select("__id", "row", F.concat(F.lit("\n"), spelled(F.col("plain")), F.lit("\n")).alias("plain"))
+    parts = whole.select("__id", "row", F.split("plain", _starts({first for first, _ in sizes})).alias("parts")).where(F.size("parts") > 1)
+    starts = parts.select("*", F.explode(F.sequence(F.lit(1), F.size("parts") - 1)).alias("start"))
+    near = starts.withColumn("near", F.translate(rest(FIRST_WORDS), "\n", " "))
+    tried = near.select("__id", "row", "parts", "start", F.explode(F.filter(candidates, lambda c: F.col("near").startswith(c["first"]))).alias("c"))
+    tails = tried.select("*", rest(F.col("c.words") + 1).alias("rest"))
+    heads = tails.select("*", F.expr("substring_index(translate(rest, '\\n', ' '), ' ', c.words)").alias("head"))
+    ended = heads.where(F.substring(F.col("rest"), F.length("head") + 1, F.lit(1)) == "\n")
+    found = ended.select("__id", "row", "parts", "start", "c.words", F.sha2("head", 256).alias("digest")).join(F.broadcast(licences), "digest")
+    before = F.array_join(F.slice("parts", 1, F.col("start")), "")
+    alone = F.regexp_count(F.array_join("parts", ""), F.lit(r"[^ \n]+")) == F.col("words")
+    line = F.when(alone, 0).otherwise(F.length(before) - F.length(F.translate(before, "\n", "")))
+    placed = found.select("__id", "row", "start", "license", line.alias("line"))
+    once = placed.groupBy("row", "start", "license").agg(F.first("__id").alias("__id"), F.min("line").alias("line"))
+    return once.select(F.col("__id").alias(id_col), "line", "license")

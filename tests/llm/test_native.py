@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -155,10 +156,22 @@ def test_full_licence_texts_and_headers(spark):
     shipped = {name: max(texts, key=len) for name, texts in licenses.KNOWN.items() if max(map(len, texts)) > 1000}
     assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "Unlicense"} <= set(shipped)
     names = sorted(shipped)
-    texts = [shipped[name] for name in names] + ['Hello.\nLicensed under the Apache License, Version 2.0 (the "License");\n']
+    header = "# Copyright 2020 Someone\n#\n" + "\n".join(f"# {line}" for line in licenses.APACHE_HEADER.split("\n")) + "\nimport os\n"
+    texts = [shipped[name] for name in names] + [header, 'Hello.\nLicensed under the Apache License, Version 2.0 (the "License");\n']
     found = {tuple(r) for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert {(i, 0, name) for i, name in enumerate(names)} <= found
-    assert (len(names), 2, "Apache-2.0") in found
+    assert {(len(names), 3, "Apache-2.0"), (len(names) + 1, 2, "Apache-2.0")} <= found
+
+
+def test_licences_wrapped_inside_documents(spark):
+    wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(licenses.MIT, 50))
+    texts = [
+        f"/*\n * Tool\n *\n * Copyright (c) 2019 Acme\n *\n{wrapped}\n */\nint main() {{}}\n",
+        "Copyright (c) 2019 Acme. Licensed under the MIT License.", "About\n\nThis software is\nreleased under the\nISC licence.\n\nBye",
+        "Licensed under the GNU General Public License, version 2 or newer", "A tool\n(c) 2019 Acme, Inc. and others\nBye",
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(0, 6, "MIT"), (1, 0, "MIT"), (2, 3, "ISC")]
 
 
 def test_shards_are_even_and_stable(spark):
