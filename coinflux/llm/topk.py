@@ -6,6 +6,9 @@ is found from the summed counts and divided again, until it is one whole number.
 A last pass returns the rows at or above that score, and ties go to the smaller
 id. A task reports only bins down to its own k-th score, since the k-th score
 overall can't be lower, so it sends at most k counts or rows for each query.
+
+An id may stand in several rows. All its different vectors count, and two ids
+score the highest product of any of theirs, so an id is found once at most.
 """
 
 from __future__ import annotations
@@ -33,8 +36,11 @@ def _matrix(column: pa.ListArray) -> np.ndarray:
 
 
 def _scores(batches: Iterator[pa.RecordBatch], queries: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids of some vectors and their scores, a row for each query; a query's own vector scores the lowest number."""
-    lowest = np.iinfo(np.int64).min
+    """Different ids and their highest scores, a row for each query; a query's own id scores the lowest number.
+
+    If ids are repeated, rows with the same id must follow each other.
+    """
+    lowest, held = np.iinfo(np.int64).min, None
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS):
             part = batch.slice(at, ROWS)
@@ -44,7 +50,21 @@ def _scores(batches: Iterator[pa.RecordBatch], queries: dict) -> Iterator[tuple[
             kind = np.float64 if exact else np.int64
             found = (queries["vectors"].astype(kind) @ vectors.T.astype(kind)).astype(np.int64)
             found[queries["ids"][:, None] == ids[None, :]] = lowest
-            yield ids, found
+            if not queries["repeated"]:
+                yield ids, found
+                continue
+            first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+            ids, found = ids[first], np.maximum.reduceat(found, first, axis=1)
+            # The last id may go on in the next rows, so it waits for them.
+            if held and held[0] == ids[0]:
+                found[:, 0] = np.maximum(found[:, 0], held[1])
+            elif held:
+                yield np.array([held[0]]), held[1][:, None]
+            held = ids[-1], found[:, -1].copy()
+            if len(ids) > 1:
+                yield ids[:-1], found[:, :-1]
+    if held:
+        yield np.array([held[0]]), held[1][:, None]
 
 
 def _count(shared, k: int):
@@ -85,10 +105,10 @@ def _select(shared, k: int):
     return select
 
 
-def _search(vectors: DataFrame, queries: list, k: int, reach: int) -> DataFrame:
+def _search(vectors: DataFrame, queries: list, k: int, reach: int, repeated: bool) -> DataFrame:
     """Top k of one block of queries whose vectors have one length; no score exceeds ``reach`` in size."""
     context = vectors.sparkSession.sparkContext
-    state = {"ids": np.array([q[0] for q in queries]), "vectors": np.array([q[1] for q in queries], dtype=np.int64)}
+    state = {"ids": np.array([q[0] for q in queries]), "vectors": np.array([q[1] for q in queries], dtype=np.int64), "repeated": repeated}
     step = max(1, -(-2 * reach // BINS))
     state |= {"low": np.full(len(queries), -reach), "step": np.full(len(queries), step), "above": np.zeros(len(queries), dtype=np.int64)}
     while True:
@@ -111,7 +131,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
     ``queries`` have the same columns; a query never finds its own id. Vectors
     that are null or empty, or hold a null or a component that is not finite,
     take no part, nor do rows with a null id; vectors are compared with those of
-    the same length only. Scores must fit in a long.
+    the same length only. Scores must fit in a long. Equal rows count once; if an id
+    has different vectors, its score is the highest that any of them reaches.
     Queries are taken in blocks of bounded size, each against all vectors.
     """
     shared_dir(vectors.sparkSession)
@@ -122,7 +143,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
         return df.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & sound).select(F.col(id_col).cast("long").alias("id"), ints.alias("vector"))
 
     every = whole(vectors)
-    asked = whole(queries).withColumn("length", F.size("vector")).repartitionByRange("length", "id").sortWithinPartitions("length", "id")
+    repeated = not vectors.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).cast("long")).count().where("count > 1").isEmpty()
+    if repeated:
+        every = every.distinct().repartition("id").sortWithinPartitions("id").checkpoint()
+    asked = whole(queries).distinct().withColumn("length", F.size("vector")).repartitionByRange("length", "id").sortWithinPartitions("length", "id")
     longest = every.select(F.size("vector").alias("length"), F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x).alias("square"))
     norms = {r["length"]: r["square"] ** 0.5 for r in longest.groupBy("length").agg(F.max("square").alias("square")).collect()}
     found, block = [], []
@@ -131,7 +155,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
         length = len(block[0][1])
         own = max(float(np.linalg.norm(np.array(q[1], dtype=np.float64))) for q in block)
         same = every.where(F.size("vector") == length)
-        found.append(_search(same, list(block), k, int(own * norms.get(length, 0.0)) + 1).checkpoint())
+        found.append(_search(same, list(block), k, int(own * norms.get(length, 0.0)) + 1, repeated).checkpoint())
         block.clear()
 
     for row in asked.toLocalIterator():
@@ -143,5 +167,5 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
     if not found:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    merged = reduce(DataFrame.unionAll, found)
+    merged = reduce(DataFrame.unionAll, found).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return merged.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -90,6 +90,24 @@ def test_top_k_against_brute_force(spark):
     assert topk.top_k(vectors.limit(0), vectors, 10).collect() == []
 
 
+def test_top_k_of_repeated_ids(spark):
+    draw = np.random.default_rng(2)
+    rows = [(i, [float(x) for x in draw.normal(0, 0.3, 6)]) for i in range(60)]
+    rows += rows[:3] * 2 + [(i % 7, [float(x) for x in draw.normal(0, 0.3, 6)]) for i in range(3000)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(5)
+    found = topk.top_k(vectors, vectors.where("vec_id % 10 = 0"), 10).collect()
+    ids, whole = np.array([i for i, _ in rows]), np.floor(1024 * np.array([v for _, v in rows])).astype(int)
+    want = []
+    for q in range(0, 60, 10):
+        best = (whole[ids == q] @ whole.T).max(axis=0)
+        scores = sorted((-int(best[ids == i].max()), i) for i in range(60) if i != q)[:10]
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores)]
+    assert sorted(map(tuple, found)) == want
+    once = spark.createDataFrame(rows[:60], vectors.schema)
+    asked = once.where("vec_id = 0")
+    assert topk.top_k(once, asked.unionAll(asked), 10).collect() == topk.top_k(once, asked, 10).collect()
+
+
 def test_pieces_equal_the_library_and_round_trip(spark, sf0001):
     from sentencepiece import SentencePieceProcessor
 
