@@ -149,15 +149,7 @@ def _verify(threshold: float):
     return verify
 
 
-def ngram_join(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    width: int = 5,
-    threshold: float = 0.8,
-    recall: float = 0.9999,
-    block: int = 256,
-) -> DataFrame:
+def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """Class and number of links of every document.
 
     Two documents are linked if the Jaccard similarity of their sets of
@@ -168,22 +160,26 @@ def ngram_join(
     Returns ``<id_col>, class_id, n_links``: the smallest id of the class, and
     the number of other documents linked to this one, copies included. Equal
     texts are always linked, also empty ones. A document with a null text has no
-    link. Rows with a null id are left out; rows that repeat an id with the same
-    text count as one document, and of several texts under one id the one with
-    the smallest digest counts. ``recall`` is the least probability that a linked
-    pair of different texts is found. Ids must fit in a long.
+    link. Rows with a null id are left out. Rows that repeat an id with the same
+    text count as one document; different texts under one id are documents of
+    their own, with a row for each. ``recall`` is the least probability that a
+    linked pair of different texts is found. Ids must fit in a long.
     """
+    return _classes(docs, id_col, text_col, **settings).select(F.col("id").alias(id_col), "class_id", "n_links")
+
+
+def _classes(docs: DataFrame, id_col: str, text_col: str, width: int = 5, threshold: float = 0.8, recall: float = 0.9999, block: int = 256) -> DataFrame:
+    """Result of ``ngram_join`` as ``id, digest, class_id, n_links, first``; ``first`` marks one document of each class."""
     shared_dir(docs.sparkSession)
     bands, rows = choose_bands(threshold, recall)
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(F.col("id").isNotNull())
     worded = given.where(F.col("text").isNotNull()).withColumn("digest", F.unhex(F.md5("text")))
     signed = worded.transform(map_batches, _signatures(width, bands, rows), "id long, digest binary, bands array<long>").checkpoint()
-    members = signed.groupBy("id").agg(F.min("digest").alias("digest"))
+    # From here to the classes, a text goes by a number of its own, since several may have one id.
     texts = (
-        signed.join(members, ["id", "digest"])
-        .groupBy("digest")
+        signed.groupBy("digest")
         .agg(F.min(F.struct("id", "bands")).alias("first"), F.countDistinct("id").alias("copies"))
-        .select("digest", "first.id", "first.bands", "copies")
+        .select(F.monotonically_increasing_id().alias("id"), "digest", F.col("first.id").alias("least"), "first.bands", "copies")
         .checkpoint()
     )
     spread = texts.select("id", F.posexplode("bands").alias("band", "key"))
@@ -208,10 +204,10 @@ def ngram_join(
     met = lists.select("list", "own_bands", F.explode("left").alias("id"), F.lit(0).alias("side")).unionByName(
         lists.select("list", "own_bands", F.explode("right").alias("id"), F.lit(1).alias("side"))
     )
-    candidates = met.select("id").distinct().join(texts.select("id", "digest"), "id").checkpoint()
+    candidates = met.select("id").distinct().join(texts.select("id", "least", "digest"), "id").checkpoint()
     if candidates.count() <= BROADCAST_IDS:
         candidates = F.broadcast(candidates)
-    sets = worded.join(candidates, ["id", "digest"]).transform(map_batches, _sets(width), "id long, grams binary")
+    sets = worded.withColumnRenamed("id", "least").join(candidates, ["least", "digest"]).transform(map_batches, _sets(width), "id long, grams binary")
     found = (
         met.join(sets.groupBy("id").agg(F.min("grams").alias("grams")), "id")
         .join(texts.select("id", "bands", "copies"), "id")
@@ -220,34 +216,41 @@ def ngram_join(
         .checkpoint()
     )
     classes = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    classes = classes.select(F.col("node").alias("id"), "component").checkpoint()
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    own = F.struct("least", "digest")
+    heads = classes.join(texts, "id").groupBy("component").agg(F.min(own).alias("head")).checkpoint()
+    if heads.count() <= BROADCAST_IDS:
+        heads = F.broadcast(heads)
     known = (
         texts.join(links, "id", "left")
-        .join(classes.select(F.col("node").alias("id"), "component"), "id", "left")
-        .select("digest", F.coalesce("component", "id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .join(classes, "id", "left")
+        .join(heads, "component", "left")
+        .select("digest", F.coalesce("head", own).alias("head"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
-    placed = members.join(known, "digest").select(F.col("id"), "class_id", "n_links")
+    first = F.struct("id", "digest") == F.struct(F.col("head.least").alias("id"), F.col("head.digest").alias("digest"))
+    placed = signed.select("id", "digest").distinct().join(known, "digest").select("id", "digest", F.col("head.least").alias("class_id"), "n_links", first.alias("first"))
     lone = given.groupBy("id").agg(F.count("text").alias("texts")).where("texts = 0")
-    return placed.unionByName(lone.select("id", F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))).select(
-        F.col("id").alias(id_col), "class_id", "n_links"
+    return placed.unionByName(
+        lone.select("id", F.lit(None).cast("binary").alias("digest"), F.col("id").alias("class_id"), F.lit(0).cast("long").alias("n_links"), F.lit(True).alias("first"))
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """Keep one document of each class: the one with the smallest id, once.
 
-    Documents with a null id or a null text stay. Of several texts under one id the
-    one that ``ngram_join`` compares stays. Other settings are those of ``ngram_join``.
+    Documents with a null id or a null text stay. Different texts under one id are
+    judged each on its own. Other settings are those of ``ngram_join``.
     """
-    classes = ngram_join(docs, id_col, text_col, **settings).checkpoint()
-    surplus = classes.where(F.col("class_id") != F.col(id_col)).select(F.col(id_col).alias("__surplus"))
+    surplus = _classes(docs, id_col, text_col, **settings).where("not first").select(F.col("id").alias("__surplus"), F.col("digest").alias("__digest")).checkpoint()
     if surplus.count() <= BROADCAST_IDS:
         surplus = F.broadcast(surplus)
-    docs = without(docs, "__surplus")
+    docs = without(docs, "__surplus", "__digest")
     compared = F.col(id_col).isNotNull() & F.col(text_col).isNotNull()
     repeated = docs.where(compared).groupBy(id_col).count().where("count > 1")
     if not repeated.isEmpty():
         row = F.struct(*[f"`{c}`" for c in docs.columns])
-        once = docs.where(compared).groupBy(F.col(id_col).alias("__id")).agg(F.min_by(row, F.md5(text_col)).alias("row"))
+        once = docs.where(compared).groupBy(F.col(id_col).alias("__id"), F.md5(text_col).alias("__text")).agg(F.first(row).alias("row"))
         docs = once.select("row.*").unionByName(docs.where(~compared))
-    return docs.join(surplus, (F.col(id_col).cast("long") == F.col("__surplus")) & F.col(text_col).isNotNull(), "left_anti")
+    same = (F.col(id_col).cast("long") == F.col("__surplus")) & (F.unhex(F.md5(text_col)) == F.col("__digest"))
+    return docs.join(surplus, same, "left_anti")

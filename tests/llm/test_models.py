@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 
@@ -59,12 +58,13 @@ def test_near_duplicates_against_all_pairs(spark):
     assert ngram_join.ngram_join(docs.limit(0)).collect() == []
 
 
-def test_repeated_ids_keep_the_compared_text(spark):
-    # Made-up rows: three texts under one id, one of them null.
-    rows = [(1, "one text"), (1, "another text"), (1, None), (2, "a third")]
-    kept = ngram_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    least = min(("one text", "another text"), key=lambda t: hashlib.md5(t.encode()).digest())
-    assert sorted(map(tuple, kept), key=str) == sorted([(1, least), (1, None), (2, "a third")], key=str)
+def test_different_texts_under_one_id_all_count(spark):
+    # Made-up rows: five texts under one id, one of them null, one repeated and one with a copy elsewhere.
+    rows = [(1, "one text"), (1, "another text"), (1, "one text"), (1, None), (1, "a third"), (2, "a third"), (2, "a fourth"), (0, "a fourth"), (3, "a fifth")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = ngram_join.drop_near_duplicates(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, "one text"), (1, "another text"), (1, None), (1, "a third"), (0, "a fourth"), (3, "a fifth")], key=str)
+    assert sorted(map(tuple, ngram_join.ngram_join(docs).collect())) == [(0, 0, 1), (1, 1, 0), (1, 1, 0), (1, 1, 1), (2, 0, 1), (2, 1, 1), (3, 3, 0)]
 
 
 def test_bands_reach_the_recall():
