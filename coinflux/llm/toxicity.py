@@ -5,7 +5,9 @@ five and seven letters, and its vector is the sum of all four, so that other for
 slide over the whole text; the highest response of each filter anywhere in the
 text feeds a logistic output. The network is trained here with numpy on a bounded
 sample. For each language the score is shifted so that the threshold that
-separates held-out texts best falls on the same value everywhere.
+separates held-out texts best falls on the same value everywhere. All labelled
+texts that the network didn't learn from count for that, in histograms of their
+scores; a language with few of them stays near the common threshold.
 """
 
 from __future__ import annotations
@@ -27,6 +29,12 @@ WIDTHS = (1, 2, 3)
 SIZE, FILTERS = 8, 8
 STEMS = (3, 5, 7)
 HASHES = 1 + len(STEMS)
+#: Bins of a score histogram for a step of 1 in the score before the logistic function.
+BINS = 64
+#: Texts of each label at which a language's own threshold weighs as much as the common one.
+OWN_TEXTS = 20
+#: Labels that may be sent to every task.
+BROADCAST_LABELS = 2_000_000
 
 
 @dataclass
@@ -160,17 +168,53 @@ def _train(model: ToxicityModel, texts: list[np.ndarray], labels: np.ndarray, st
             model.rest -= rate * float(error.sum()) / rest_step**0.5
 
 
-def _separate(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold with the fewest errors, each class weighing the same; the middle of the widest such gap."""
-    order = np.argsort(logits)
-    sorted_, toxic = logits[order], labels[order] > 0
-    wrong = np.concatenate([[0], np.cumsum(toxic) / max(toxic.sum(), 1)]) + np.concatenate([[1], 1 - np.cumsum(~toxic) / max((~toxic).sum(), 1)])
-    edges = np.concatenate([[sorted_[0] - 1], (sorted_[1:] + sorted_[:-1]) / 2, [sorted_[-1] + 1]])
-    gaps = np.concatenate([[0], np.diff(sorted_), [0]])
+def _separate(counts: np.ndarray) -> float:
+    """The threshold with the fewest errors, each class weighing the same; the middle of the widest such gap.
+
+    ``counts`` has a row for each bin in rising order: its number, other texts, toxic texts.
+    """
+    values, other, toxic = (counts[:, 0] + 0.5) / BINS, counts[:, 1], counts[:, 2]
+    wrong = np.concatenate([[0], np.cumsum(toxic) / max(toxic.sum(), 1)]) + np.concatenate([[1], 1 - np.cumsum(other) / max(other.sum(), 1)])
+    edges = np.concatenate([[values[0] - 1], (values[1:] + values[:-1]) / 2, [values[-1] + 1]])
+    gaps = np.concatenate([[0], np.diff(values), [0]])
     best = np.flatnonzero(wrong <= wrong.min() + 1e-9)
     return float(edges[best[gaps[best].argmax()]])
 
 
+def _count(shared):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Numbers of texts by the language of their words, label and bin of the score."""
+        model, names = shared.value, ["language", "label", "bin", "n"]
+        for batch in batches:
+            texts, labels = [t.lower() for t in batch.column("text").to_pylist()], batch.column("label").to_numpy()
+            for part in hashing.batches(texts):
+                hashes, counts = _features(texts[part])
+                places = _look_up(model.keys, hashes)
+                bins = np.floor(_logits(model, places, counts) * BINS).astype(np.int64)
+                found, n = np.unique(np.stack([_language(model, places, counts), labels[part], bins]), axis=1, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (*found, n)], names)
+
+    return count
+
+
+def _set_thresholds(model: ToxicityModel, labelled: DataFrame) -> None:
+    """A threshold for each language from all of ``labelled`` (``label``, ``text``)."""
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    counted = labelled.select("label", "text").transform(map_batches, _count(shared), "language long, label long, bin long, n long")
+    sums = [F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0)).alias(name) for label, name in ((0, "other"), (1, "toxic"))]
+    rows = np.array([tuple(r) for r in counted.groupBy("language", "bin").agg(*sums).orderBy("bin", "language").collect()], dtype=np.int64).reshape(-1, 4)
+    bins, place = np.unique(rows[:, 1], return_inverse=True)
+    together = np.zeros((len(bins), 2), dtype=np.int64)
+    np.add.at(together, place, rows[:, 2:])
+    common = _separate(np.column_stack([bins, together])) if len(bins) else 0.0
+    model.thresholds = np.full(model.language_words.shape[1], common)
+    for number in range(len(model.thresholds)):
+        own = rows[rows[:, 0] == number, 1:]
+        fewest = own[:, 1:].sum(axis=0).min()
+        if fewest:
+            model.thresholds[number] += (_separate(own) - common) * fewest / (fewest + OWN_TEXTS)
+
+
 def learn_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -187,7 +231,7 @@ def learn_toxicity(
 
     ``labels`` gives 1 or 0 by id; rows with a null are skipped. The sample is drawn
     by a hash of the id before documents are read, so its size is bounded whatever
-    the input. The language only serves to find a threshold for each one.
+    the input. All other labelled documents serve to find a threshold for each language.
     """
     usable = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label in (0, 1)")
     sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
@@ -204,13 +248,13 @@ def learn_toxicity(
 
     sample = texts.join(chosen, "id").select("id", "label", "lang", "text").transform(map_batches, prepare, "id long, label int, lang string, words binary").toArrow()
     sample = sample.sort_by("id")
-    label = sample["label"].to_numpy().astype(np.float64)
+    ids, label = sample["id"].to_numpy(), sample["label"].to_numpy().astype(np.float64)
     held = [np.frombuffer(x.as_py(), dtype=np.uint64).reshape(-1, HASHES) for x in sample["words"]]
-    languages, lang = np.unique(np.array(sample["lang"].to_pylist(), dtype=str), return_inverse=True)
+    _, lang = np.unique(np.array(sample["lang"].to_pylist(), dtype=str), return_inverse=True)
     del sample
     if len(np.unique(label)) < 2:
         return None
-    part = np.zeros(len(label), dtype=int)  # half gives the word statistics, a quarter trains, a quarter sets thresholds
+    part = np.zeros(len(label), dtype=int)  # half gives the word statistics, a quarter trains, a quarter is held out for thresholds
     for value in (0, 1):
         rows = np.flatnonzero(label == value)
         part[rows] = np.array([0, 1, 0, 2])[np.arange(len(rows)) % 4]
@@ -222,15 +266,13 @@ def learn_toxicity(
     if len(np.unique(label[train])) < 2:
         train = np.arange(len(label))
     _train(model, [places[i] for i in train], label[train], steps)
-    last = np.flatnonzero(part == 2) if (label[part == 2] == 1).any() else np.arange(len(label))
-    counts = np.array([len(places[i]) for i in last])
-    logits = _logits(model, np.concatenate([places[i] for i in last]), counts)
-    common = _separate(logits, label[last])
-    model.thresholds = np.full(model.language_words.shape[1], common)
-    for number in range(min(len(languages), len(model.thresholds))):
-        own = lang[last] == number
-        if (label[last][own] == 1).sum() >= 20 and (label[last][own] == 0).sum() >= 20:
-            model.thresholds[number] = _separate(logits[own], label[last][own])
+    held_out = usable
+    if len(np.unique(label[part == 2])) == 2:
+        learned = docs.sparkSession.createDataFrame([(i,) for i in ids[part < 2].tolist()], "learned long")
+        held_out = usable.join(F.broadcast(learned), F.col("id") == F.col("learned"), "left_anti")
+    if sum(sizes.values()) <= BROADCAST_LABELS:
+        held_out = F.broadcast(held_out)
+    _set_thresholds(model, texts.join(held_out, "id"))
     return model
 
 

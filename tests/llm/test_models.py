@@ -159,6 +159,12 @@ def test_toxicity_of_held_out_documents(spark, held_out):
     assert np.mean(toxic) > 0.9 and np.mean(clean) < 0.03
 
 
+def test_toxicity_thresholds_use_all_labelled_texts(spark, held_out):
+    docs, labels = (spark.read.parquet(f"{held_out}/{t}.parquet") for t in ("documents", "labels"))
+    model = toxicity.learn_toxicity(docs, labels, toxic_texts=60, other_texts=120)  # about 15 toxic texts of the sample are held out
+    assert len(model.thresholds) > 1 and len(set(model.thresholds)) == len(model.thresholds)
+
+
 def test_models_on_odd_rows(spark):
     rows = [(1, None, None), (2, "", "en"), (3, "123 !?", "en"), (4, "the cat and the dog", "en"), (5, "der hund und die katze", "de"), (6, "der hund", None)]
     docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, lang string, lang_pred int")
