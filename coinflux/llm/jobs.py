@@ -7,10 +7,12 @@ the whole table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinflux.llm import chat, langid, licenses, mixing, ngram_join, pieces, quality, sharding, topk, toxicity
+from coinflux.llm import chat, clustering, filter_audit, langid, licenses, line_dedup, mixing, ngram_join, pieces, quality, sharding, topk, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +81,24 @@ def identify_language(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = table(spark, folder, "documents"), _remainder(3) == 1
     found = langid.identify_language(docs, langid.learn_languages(docs.where(~held_out)), keep=["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that three or more documents share: how many it had and lost, and a digest of the rest."""
+    cut = line_dedup.dedup_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, its squared distance, the sums of those over the cluster and over all, and a digest of the centroid."""
+    assigned, centroids = clustering.cluster_vectors(table(spark, folder, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    sums = {r["cluster"]: r["inertia"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    rows = [(i, sums.get(i, 0), sum(sums.values()), digest) for i, digest in enumerate(digests)]
+    found = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(found), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, for every order in which they can be applied."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
