@@ -34,8 +34,13 @@ def word_count(text: str) -> F.Column:
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``df.mapInArrow``, with Python workers that find this library where the caller did.
 
-    ``function`` gets at most ``BATCH_ROWS`` rows at a time, so that few texts are held as Python strings.
+    ``function`` gets at most ``BATCH_ROWS`` rows at a time, so that few texts are held at once.
+    The session's own limit on the rows of an Arrow batch is lowered to that, since a batch
+    stands in memory whole on both sides.
     """
+    limit = df.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    if not 0 < int(limit) <= BATCH_ROWS:
+        df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return function(batch.slice(at, BATCH_ROWS) for batch in batches for at in range(0, batch.num_rows, BATCH_ROWS))

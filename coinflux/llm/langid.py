@@ -64,13 +64,13 @@ def _count(languages: list[str]):
 
 
 def learn_languages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = 2000, entries: int = 100_000
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = 2000, entries: int | None = 100_000
 ) -> LanguageModel:
     """Learn word and n-gram frequencies from about ``per_language`` documents of each language.
 
     The sample is drawn by a hash of the id, so a rerun learns the same. Rows with
     a null text or language are skipped. Each table keeps its ``entries`` most frequent
-    entries, so the model's size is bounded whatever the input.
+    entries, or all of the sample's with None.
     """
     usable = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
@@ -83,8 +83,10 @@ def learn_languages(
     sample = usable.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003).select("lang", "text")
     counts = sample.transform(map_batches, _count(languages), "lang long, size long, gram long, n long").groupBy("size", "gram")
     table = counts.agg(F.sum("n").alias("total"), *[F.sum(F.when(F.col("lang") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(len(languages))])
-    frequent = Window.partitionBy("size").orderBy(F.desc("total"), "gram")
-    kept = table.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= entries).drop("place", "total").toArrow()
+    if entries is not None:
+        frequent = Window.partitionBy("size").orderBy(F.desc("total"), "gram")
+        table = table.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= entries).drop("place")
+    kept = table.drop("total").toArrow()
     size, gram = kept["size"].to_numpy(), kept["gram"].to_numpy().view(np.uint64)
     by_lang = np.stack([kept[f"n{i}"].to_numpy() for i in range(len(languages))], axis=1).astype(np.float64)
     keys, scores = [], []

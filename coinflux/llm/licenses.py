@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import count
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Spellings that mean the same, as pattern and replacement, after lower-casing.
@@ -174,6 +174,11 @@ def _starts(firsts: set[str]) -> str:
     return r"(?<=[ \n])(?=(?:" + "|".join(f"{word}(?:{'|'.join(sorted(others))})" for word, others in sorted(by_word.items())) + r")(?:[ \n]|$))"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", known: Mapping[str, list[str]] = KNOWN) -> DataFrame:
     """Every licence text found: ``<id_col>, line, license``.
 
@@ -194,25 +199,37 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sizes = sorted({(" ".join(form.split()[:FIRST_WORDS]), words) for _, form, words in forms})
     candidates = F.array(*[F.struct(F.lit(first).alias("first"), F.lit(words).alias("words")) for first, words in sizes])
 
-    def rest(most: Column | int) -> Column:
+    def rest(start: Column, most: Column | int) -> Column:
         """The text from a start on, with at least ``most`` words if it has them, and one character between words."""
-        joined = F.array_join(F.slice("parts", F.col("start") + 1, most), "")
+        joined = F.array_join(F.slice("parts", start + 1, most), "")
         return F.regexp_replace(F.regexp_replace(joined, r" *\n[ \n]*", "\n"), " +", " ")
 
+    def digest(start: Column, words: Column) -> Column:
+        """Digest of so many words from a start on; null if more follow on the same line."""
+        return _with(rest(start, words + 1), lambda text: _with(
+            F.call_function("substring_index", F.translate(text, "\n", " "), F.lit(" "), words),
+            lambda head: F.when(F.substring(text, F.length(head) + 1, F.lit(1)) == "\n", F.sha2(head, 256)),
+        ))
+
+    def tried(start: Column) -> Column:
+        """Lengths and digests of the known texts that may stand at a start."""
+        return _with(F.translate(rest(start, FIRST_WORDS), "\n", " "), lambda near: F.transform(
+            F.filter(candidates, lambda c: near.startswith(c["first"])), lambda c: F.struct(c["words"].alias("words"), digest(start, c["words"]).alias("digest"))
+        ))
+
+    def breaks(part: Column) -> Column:
+        return F.length(part) - F.length(F.translate(part, "\n", ""))
+
     # The row number also keeps filters from being moved below the costly steps, which would then run twice.
     plain = docs.select(F.col(id_col).alias("__id"), F.monotonically_increasing_id().alias("row"), without_marks(F.col(text_col)).alias("plain"))
     whole = plain.select("__id", "row", F.concat(F.lit("\n"), spelled(F.col("plain")), F.lit("\n")).alias("plain"))
-    parts = whole.select("__id", "row", F.split("plain", _starts({first for first, _ in sizes})).alias("parts")).where(F.size("parts") > 1)
-    starts = parts.select("*", F.explode(F.sequence(F.lit(1), F.size("parts") - 1)).alias("start"))
-    near = starts.withColumn("near", F.translate(rest(FIRST_WORDS), "\n", " "))
-    tried = near.select("__id", "row", "parts", "start", F.explode(F.filter(candidates, lambda c: F.col("near").startswith(c["first"]))).alias("c"))
-    tails = tried.select("*", rest(F.col("c.words") + 1).alias("rest"))
-    heads = tails.select("*", F.expr("substring_index(translate(rest, '\\n', ' '), ' ', c.words)").alias("head"))
-    ended = heads.where(F.substring(F.col("rest"), F.length("head") + 1, F.lit(1)) == "\n")
-    found = ended.select("__id", "row", "parts", "start", "c.words", F.sha2("head", 256).alias("digest")).join(F.broadcast(licences), "digest")
-    before = F.array_join(F.slice("parts", 1, F.col("start")), "")
-    alone = F.regexp_count(F.array_join("parts", ""), F.lit(r"[^ \n]+")) == F.col("words")
-    line = F.when(alone, 0).otherwise(F.length(before) - F.length(F.translate(before, "\n", "")))
-    placed = found.select("__id", "row", "start", "license", line.alias("line"))
-    once = placed.groupBy("row", "start", "license").agg(F.first("__id").alias("__id"), F.min("line").alias("line"))
+    parts = whole.select("__id", "row", F.regexp_count("plain", F.lit(r"[^ \n]+")).alias("all_words"), F.split("plain", _starts({first for first, _ in sizes})).alias("parts"))
+    # What leaves a text is small for each start: a text with many of them must not be copied to each.
+    starts = F.transform(F.sequence(F.lit(1), F.size("parts") - 1), lambda i: F.struct(i.alias("start"), breaks(F.get("parts", i - 1)).alias("breaks"), tried(i).alias("tried")))
+    each = parts.where(F.size("parts") > 1).select("__id", "row", "all_words", F.explode(starts).alias("s")).select("__id", "row", "all_words", "s.*")
+    above = F.sum("breaks").over(Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, 0))
+    lined = each.withColumn("line", above).select("__id", "row", "all_words", "start", "line", F.explode("tried").alias("t"))
+    found = lined.select("__id", "row", "start", F.when(F.col("all_words") == F.col("t.words"), 0).otherwise(F.col("line")).alias("line"), F.col("t.digest").alias("digest"))
+    placed = found.join(F.broadcast(licences), "digest")
+    once = placed.groupBy("row", "start", "license").agg(F.first("__id").alias("__id"), F.min("line").cast("int").alias("line"))
     return once.select(F.col("__id").alias(id_col), "line", "license")

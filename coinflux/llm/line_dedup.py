@@ -5,8 +5,9 @@ and the lines of frequent hashes are cut out of their documents by position.
 
 A line may stand in a large part of all documents. So a hash is counted in
 slices of the documents, the counts of its slices are added up, and the verdict
-goes back to the slices: no task gets all rows of a frequent line. Texts are
-exchanged once, with the positions of the lines that they lose.
+goes back to the slices: no task gets all rows of a frequent line. The hashes are written
+once, so that no later step splits texts again. Texts are exchanged once, with
+the positions of the lines that they lose.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinflux.llm.columns import without
+from coinflux.session import shared_dir
 
 WHITE = " \t\n\x0b\f\r"
 #: Slices of the documents in which a line is counted.
@@ -40,6 +42,7 @@ def dedup_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, text_co
     line and comes out empty. Rows with equal ids count as one document. A row
     without an id adds to no count and keeps no shared line.
     """
+    shared_dir(docs.sparkSession)
     work = ("__id", "__text", "__lines", "__cut")
     others = without(docs, text_col, "n_lines", "n_dropped", *work).columns
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
@@ -49,12 +52,12 @@ def dedup_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, text_co
     keyed = lines.select("id", "text", "at", line_key(F.col("line")).alias("key")).where(F.length("key") >= min_chars)
     # Two hashes with different seeds, 128 bits in all, stand for a key.
     hashed = keyed.select("id", "text", "at", F.xxhash64("key").alias("h"), F.xxhash64(F.lit(1), "key").alias("g"), F.pmod(F.hash("id"), F.lit(SLICES)).alias("slice"))
-    dealt = hashed.repartition("h", "g", "slice")
+    hashed = hashed.checkpoint()
 
-    slices = dealt.groupBy("h", "g", "slice").agg(F.count_distinct("id").alias("n"), F.max("id").alias("last"))
+    slices = hashed.groupBy("h", "g", "slice").agg(F.count_distinct("id").alias("n"), F.max("id").alias("last"))
     frequent = slices.groupBy("h", "g").agg(F.sum("n").alias("n"), F.max("last").alias("keeper")).where(F.col("n") >= min_docs)
     verdict = slices.select("h", "g", "slice").join(frequent.select("h", "g", "keeper"), ["h", "g"])
-    cut = dealt.join(verdict, ["h", "g", "slice"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
+    cut = hashed.join(verdict, ["h", "g", "slice"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
     places = cut.groupBy("id", "text").agg(F.sort_array(F.collect_set("at")).alias("__cut"))
 
     places = places.select(F.col("id").alias("__of"), F.col("text").alias("__in"), "__cut")

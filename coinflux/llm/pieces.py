@@ -31,8 +31,11 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from coinflux.llm.columns import map_batches, without
 
 SPACE = "▁"
-#: Stretches whose encoding a task remembers; beyond that, those that are not met again are forgotten.
-REMEMBERED = 600_000
+#: Stretches that a worker remembers before it forgets those not met again; it remembers twice as many pairs of
+#: pieces before it starts anew. Each takes at most about 300 bytes.
+REMEMBERED = 100_000
+#: Characters of the longest stretch that is remembered.
+SHORT = 32
 _NORMAL, _BYTE = ModelProto.SentencePiece.NORMAL, ModelProto.SentencePiece.BYTE
 
 
@@ -97,7 +100,7 @@ class Transducer(dict):
         pair = (left, right)
         if (known := self.joint.get(pair)) is not None:
             return known
-        if len(self.joint) > REMEMBERED:
+        if len(self.joint) >= 2 * REMEMBERED:
             self.joint.clear()
         arcs, stands = self.arcs, self.last_merge(right) is not None
         before_left = before_right = float("-inf")
@@ -115,14 +118,17 @@ class Transducer(dict):
         self.joint[pair] = stands
         return stands
 
-    def __missing__(self, text: str) -> tuple[int, ...]:
-        """Shortest path through one stretch, remembered."""
-        if len(self) > REMEMBERED:
+    def remember(self, text: str, ids: tuple[int, ...]) -> tuple[int, ...]:
+        if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
+        self[text] = ids
+        return ids
+
+    def __missing__(self, text: str) -> tuple[int, ...]:
+        """Shortest path through one stretch, remembered if it is short."""
         if text in self.older:
-            self[text] = self.older[text]
-            return self[text]
+            return self.remember(text, self.older[text])
         ids: list[int] = []
         for piece in self.only_path(text) if self.merging else self.cheapest_path(text):
             if piece in self.arcs:
@@ -131,8 +137,9 @@ class Transducer(dict):
                 ids += [self.bytes.get(b, self.unknown) for b in piece.encode("utf-8", "replace")]
             else:
                 ids.append(self.unknown)
-        self[text] = tuple(ids)
-        return self[text]
+        if len(text) <= SHORT:
+            self.remember(text, tuple(ids))
+        return tuple(ids)
 
     def ends(self, text: str, at: int) -> list[int]:
         """Where the arcs from a position lead, nearest first; a character without a piece has one of its own."""

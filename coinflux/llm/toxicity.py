@@ -258,8 +258,7 @@ def learn_toxicity(
     for value in (0, 1):
         rows = np.flatnonzero(label == value)
         part[rows] = np.array([0, 1, 0, 2])[np.arange(len(rows)) % 4]
-    small = len(label) < 2000  # too few to split: statistics then use all but the last part
-    first = part < 2 if small else part == 0
+    first = part == 0
     model = _start([h for h, x in zip(held, first) if x], label[first], lang[first], words)
     places = [_look_up(model.keys, h).astype(np.int32) for h in held]
     train = np.flatnonzero(part == 1)

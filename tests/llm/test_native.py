@@ -187,3 +187,10 @@ def test_shards_are_even_and_stable(spark):
     assert len(placed) == 3 and len({r.shard for r in placed if r.doc_id == 1}) == 1
     with pytest.raises(ValueError):
         sharding.fill_table(names, 1000)
+
+
+def test_many_licence_lines_in_one_text(spark):
+    lines = ["Licensed under the MIT License.", "nothing here", "Released under the ISC licence"] * 20000
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "x")], "doc_id long, text string")
+    found = {(r.line, r.license) for r in licenses.scan_licenses(docs).collect()}
+    assert found == {(i + 1, "MIT" if i % 3 == 0 else "ISC") for i in range(len(lines)) if i % 3 != 1}
