@@ -14,16 +14,35 @@ from coinflux.llm import langid, mixing, ngram_join, pieces, toxicity
 from coinflux.session import run_dir
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with names that no operator adds, and the name that each column now has."""
+    names = {column: f"in_{i}" for i, column in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def named(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The columns of ``numbered`` under their own names."""
+    return docs.select(*[F.col(new).alias(column) for column, new in names.items()])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier, trained on the labelled ones, doesn't call toxic."""
     model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    given, names = numbered(docs)
+    return named(toxicity.score_toxicity(given, model, names["text"]).where(F.col("toxicity") < toxicity.THRESHOLD), names)
 
 
 def drop_undetermined(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the corpus knows, with that language in ``lang``; texts without letters go."""
-    found = langid.identify_language(docs, langid.learn_languages(docs)).where(F.col("lang_pred") != langid.UNDETERMINED)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Documents in a language that the corpus knows, with that language in ``lang``; texts without letters go.
+
+    If no document names its language, none can be told, and all texts with letters stay as they are.
+    """
+    model = langid.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    given, names = numbered(docs)
+    found = langid.identify_language(given, model, names["text"]).where(F.col("lang_pred") != langid.UNDETERMINED)
+    return named(found.withColumn(names["lang"], F.col("lang_pred")), names)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +52,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents mixed by source, in the order of their shards; one that the mix repeats stands several times."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    given, names = numbered(docs)
+    return named(mixing.mix_sources(given, names["doc_id"], names["text"], names["source"]), names)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
