@@ -12,7 +12,7 @@ scores; a language with few of them stays near the common threshold.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -99,12 +99,26 @@ def _language(model: ToxicityModel, places: np.ndarray, counts: np.ndarray) -> n
     return (sums[ends[1:]] - sums[ends[:-1]]).argmax(axis=1)
 
 
+def _in_a_row(arrays: Iterable[np.ndarray], like: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Arrays one after the other in the room of ``like``, and the end of each.
+
+    One large block goes back to the system when it is done with; thousands of small ones would stay with the process.
+    """
+    ends, at = [0], 0
+    for array in arrays:
+        like[at : at + len(array)] = array
+        at += len(array)
+        ends.append(at)
+    return like[:at], np.array(ends)
+
+
 def _start(texts: list[np.ndarray], labels: np.ndarray, langs: np.ndarray, known: int) -> ToxicityModel:
     """A network whose first component is how much more often toxic texts hold a word; the rest is random."""
     rng = np.random.default_rng(5)
-    held = [np.unique(t) for t in texts]
-    keys, place, texts_with = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(held)), [len(h) for h in held])
+    held, ends = _in_a_row((np.unique(t) for t in texts), np.empty(sum(t.size for t in texts), dtype=np.uint64))
+    keys, place, texts_with = np.unique(held, return_inverse=True, return_counts=True)
+    del held
+    owner = np.repeat(np.arange(len(texts)), np.diff(ends))
     toxic = np.bincount(place, labels[owner], minlength=len(keys))
     share, weight = float(np.clip(labels.mean(), 0.01, 0.99)), 3.0
     odds = np.log((toxic + weight * share) / (texts_with - toxic + weight * (1 - share))) - np.log(share / (1 - share))
@@ -247,10 +261,12 @@ def learn_toxicity(
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), batch.column("lang"), pa.array(held, pa.binary())], ["id", "label", "lang", "words"])
 
     sample = texts.join(chosen, "id").select("id", "label", "lang", "text").transform(map_batches, prepare, "id long, label int, lang string, words binary").toArrow()
-    sample = sample.sort_by("id")
-    ids, label = sample["id"].to_numpy(), sample["label"].to_numpy().astype(np.float64)
-    held = [np.frombuffer(x.as_py(), dtype=np.uint64).reshape(-1, HASHES) for x in sample["words"]]
-    _, lang = np.unique(np.array(sample["lang"].to_pylist(), dtype=str), return_inverse=True)
+    order = np.argsort(sample["id"].to_numpy(), kind="stable")
+    ids, label = sample["id"].to_numpy()[order], sample["label"].to_numpy()[order].astype(np.float64)
+    # Views of the received bytes, not copies: the texts are the largest thing that the driver holds.
+    held = [np.frombuffer(x.as_buffer(), dtype=np.uint64).reshape(-1, HASHES) for x in sample["words"]]
+    held = [held[i] for i in order]
+    _, lang = np.unique(np.array(sample["lang"].to_pylist(), dtype=str)[order], return_inverse=True)
     del sample
     if len(np.unique(label)) < 2:
         return None
@@ -260,7 +276,10 @@ def learn_toxicity(
         part[rows] = np.array([0, 1, 0, 2])[np.arange(len(rows)) % 4]
     first = part == 0
     model = _start([h for h, x in zip(held, first) if x], label[first], lang[first], words)
-    places = [_look_up(model.keys, h).astype(np.int32) for h in held]
+    places, ends = _in_a_row((_look_up(model.keys, h) for h in held), np.empty((sum(len(h) for h in held), HASHES), dtype=np.int32))
+    places = np.split(places, ends[1:-1])
+    del held
+    pa.default_memory_pool().release_unused()
     train = np.flatnonzero(part == 1)
     if len(np.unique(label[train])) < 2:
         train = np.arange(len(label))
