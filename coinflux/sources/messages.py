@@ -17,6 +17,8 @@ VARIANT, whose type tells a JSON number from a quoted string.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,10 +52,38 @@ def payload_number(value: Column, currency: str = "usd") -> Column:
 
 
 def only_value(text: Column, kind: str) -> Column:
-    """``text`` parsed as ``kind``; null unless it is one JSON value with nothing but white space around it."""
-    wrapped = F.from_json(F.concat(F.lit('{"all": ['), text, F.lit('], "end": 1}')), f"`all` array<{kind}>, `end` int")
-    held = wrapped.getField("all")
-    return F.when((wrapped.getField("end") == 1) & (F.size(held) == 1), F.get(held, F.lit(0)))
+    """``text`` parsed as ``kind``; null unless it is one JSON value with nothing but white space around it.
+
+    The text is parsed inside an array whose end must be reached, so that further
+    text spoils it. Only a text with a closing bracket could end the array itself.
+    Such a text must also be a field of an object, where that bracket is an error,
+    and the end carries the text's hash, which the text can't contain.
+    """
+    plain = F.concat(F.lit('{"all": ['), text, F.lit('], "end": 1}'))
+    mark = F.xxhash64(text).cast("string")
+    in_array = F.concat(F.lit('{"all": ['), text, F.lit('], "end": '), mark, F.lit("}"))
+    in_object = F.concat(F.lit('{"one": '), text, F.lit(', "end": '), mark, F.lit("}"))
+    bracket = F.contains(text, F.lit("]"))
+    held = computed_once(
+        F.from_json(F.when(bracket, in_array).otherwise(plain), f"`all` array<{kind}>, `end` long"),
+        lambda w: F.when((w["end"] == F.when(bracket, F.xxhash64(text)).otherwise(1)) & (F.size(w["all"]) == 1), F.get(w["all"], F.lit(0))),
+    )
+    alone = F.from_json(in_object, "`end` long")["end"] == F.xxhash64(text)
+    return F.when(~bracket | alone, held)
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` where ``use`` may refer to its argument often without repeating the work."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def with_settled(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with further columns that later filters and projections read and never recompute.
+
+    Spark moves filters below a projection and takes copies of its expressions
+    along, but not below a generator, so costly columns come from one.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
 def checked_price(number: Column, value: Column, currency: str = "usd") -> Column:
@@ -61,7 +91,7 @@ def checked_price(number: Column, value: Column, currency: str = "usd") -> Colum
     infinite = F.abs(number) == F.lit(float("inf"))
     return (
         F.when(number.isNull() | F.isnan(number), F.lit(None).cast("double"))
-        .when(infinite, variant_price(payload_field(value, currency)))
+        .when(infinite, computed_once(payload_field(value, currency), variant_price))
         .otherwise(number)
     )
 
@@ -79,17 +109,8 @@ def classify(records: DataFrame) -> DataFrame:
     Returns ``topic, partition, offset, timestamp, coin_name, price_usd,
     reason, raw_value``.
     """
-    # The parse sits in its own projection so it runs once per record.
-    parsed = records.select(
-        "topic",
-        "partition",
-        "offset",
-        TS,
-        "key",
-        "value",
-        payload_number(F.col("value")).alias("_num"),
-    )
-    priced = parsed.withColumn("_price", checked_price(F.col("_num"), F.col("value")))
+    parsed = with_settled(records.select("topic", "partition", "offset", TS, "key", "value"), _num=payload_number(F.col("value")))
+    priced = with_settled(parsed, _price=checked_price(F.col("_num"), F.col("value")))
     reason = (
         F.when(F.col("key").isNull(), F.lit(NULL_KEY))
         .when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit(NULL_VALUE))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import time
 from collections import defaultdict
 from datetime import timedelta
 
@@ -87,3 +88,16 @@ def test_stale_coins_at_an_instant(spark, tables, sf0001):
             newest[r.coin_name] = max(newest.get(r.coin_name, r.timestamp), r.timestamp)
     want = {(c, t, (as_of - t).total_seconds()) for c, t in newest.items() if as_of - t > timedelta(hours=2)}
     assert {tuple(r) for r in coverage.stale_coins(history, as_of, 7200).collect()} == want
+
+
+def test_stale_age_where_clocks_are_set_back(spark, monkeypatch):
+    """The newest tick lies in the hour that New York's clocks show twice."""
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        rows = spark.sql("SELECT timestamp'2024-11-03 06:30:00Z' AS timestamp, 'new' AS coin_name, 1D AS price_usd, 1L AS batch_id UNION ALL SELECT timestamp'2024-11-02 00:00:00Z', 'old', 1D, 1L")
+        assert [(r.coin_name, r.age_seconds) for r in coverage.stale_coins(rows).collect()] == [("old", 109_800.0)]
+        assert coverage.stale_coins(rows.limit(0)).collect() == []
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -152,3 +152,29 @@ def test_conform_ticks_names_problems(spark):
     got = [(r.coin_name, r.price_usd, r.problem) for r in conform_ticks(df).collect()]
     assert got == [("a", 1.5, None), ("a", 1.0, "missing_timestamp"), (None, 1.0, "missing_coin_name"),
                    ("b", None, "bad_price"), ("c", None, None)]
+
+
+# Made-up texts that close the array or object in which the parser puts them, or go on after their own end.
+TRICKS = [
+    '{"usd": 5}], "end": 1} rubbish', '{"usd": 5}], "x": [{"y": 1}', '{"usd": 5}, "x": {"y": 1}', '{"usd": 5}, {"usd": 6}', '{"usd": 5}]', '{"usd": 5}}', '{"usd": 5} x',
+    '{"usd": 5}, "end": 1}', "", " ", "]", "[]", '{"usd": 5',
+]
+
+
+def test_only_one_object_is_a_value(spark):
+    sound = ['{"usd": 5, "tags": ["a]", "b"]}', ' {"usd": 5}\n', "{'usd': 5, 'x': ']'}"]
+    df = spark.createDataFrame([(b"c", v.encode(), "t", 0, i, T0, 0) for i, v in enumerate(TRICKS + sound)], messages.RECORD_SCHEMA)
+    assert {r.offset: r.price_usd for r in messages.decode(df).collect()} == {len(TRICKS) + i: 5.0 for i in range(len(sound))}
+    bodies = [t.replace('{"usd": 5', '{"a": {"usd": 5}') for t in TRICKS] + ['{"a]": {"usd": 5}} ']
+    landed = spark.createDataFrame([(i, T0, "usd", b, "x") for i, b in enumerate(bodies)], SNAPSHOT_SCHEMA)
+    assert [tuple(r)[:1] for r in snapshot_plans.snapshot_quotes_long(landed).collect()] == [(len(TRICKS),)]
+
+
+def test_values_are_parsed_once(spark, sf0001):
+    from coinflux.jobs import snapshots as snapshot_jobs
+    from coinflux.jobs import topic as topic_jobs
+
+    # The value itself, its check inside an object if it has a bracket, and the type of an infinite price.
+    for job, parses in ((topic_jobs.decode_messages, 3), (snapshot_jobs.snapshot_quotes_long, 2), (snapshot_jobs.failed_polls, 2)):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") <= parses, (job.__name__, plan.count("from_json("))
