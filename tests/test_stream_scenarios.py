@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from coinflux.sources.messages import RECORD_SCHEMA
-from coinflux.streaming import core, ingest, live
+from coinflux.streaming import core, ingest, keyed, live
 
 D = dt.datetime
 
@@ -82,23 +82,58 @@ def test_young_coin_meets_an_older_late_tick(spark):
     assert after(late, 10) == {"young": (150.0, 20.0, 200.0, 200.0), "new": (1.0, None, None, None)}
 
 
-def test_buffer_roll(spark):
+def test_buffer_roll_and_restart(spark):
     root = tempfile.mkdtemp(prefix="run-buffer-")
-    table, landing, out, ckpt = (os.path.join(root, n) for n in ("table", "landing", "buffer", "ckpt"))
-    spark.createDataFrame([], "timestamp timestamp, coin_name string, price_usd double, batch_id long").write.parquet(table)
-    buffer = live.ChartBuffer(out, n=100, compact_every=1)
-    sink = ingest.TopicIngest(table, 1, refresh=[buffer])
+    seed, landing, out, ckpt = (os.path.join(root, n) for n in ("seed", "landing", "buffers", "ckpt"))
     base = D(2024, 1, 1)
-    ticks = [("roll", f'{{"usd": {i}}}', base + dt.timedelta(minutes=i)) for i in range(1, 102)]
-    core.land_topic(record_rows(spark, ticks, 0), landing)
-    core.run_available(core.topic_files_stream(spark, landing), sink, ckpt)
-    held = sorted(r.price_usd for r in live.ChartBuffer.current(spark, out).collect())
-    assert held == [float(i) for i in range(2, 102)]
-    core.land_topic(record_rows(spark, [("roll", '{"usd": 0.5}', base)], 500), landing)
-    core.run_available(core.topic_files_stream(spark, landing), sink, ckpt)
-    again = live.ChartBuffer.current(spark, out).collect()
-    assert sorted(r.price_usd for r in again) == held
-    assert sorted(r.position for r in again) == list(range(1, 101))
+    stored = [(base + dt.timedelta(minutes=1), "roll", 1.5, 1), (base, "quiet", 3.0, 1), (base + dt.timedelta(days=9), "late", 3.0, 1)]
+    history = spark.createDataFrame(stored, "timestamp timestamp, coin_name string, price_usd double, batch_id long")
+    keyed.stored_points(history, 100).write.parquet(seed)
+
+    def after(rows, offset):
+        """Buffers after some more records, by a query that starts anew from its checkpoint."""
+        core.land_topic(record_rows(spark, rows, offset), landing)
+        points = keyed.live_points(core.topic_files_stream(spark, landing)).unionByName(spark.readStream.schema(keyed.POINTS).parquet(seed))
+        keyed.run_keyed(keyed.chart_buffers(points, 100), out, ckpt)
+        held = {}
+        for r in keyed.current_buffers(spark, out).orderBy("coin_name", "position").collect():
+            held.setdefault(r.coin_name, []).append(r.price_usd)
+            assert r.position == len(held[r.coin_name])
+        return held
+
+    def batches(coin):
+        return keyed.BatchFolders.read(spark, out, keyed.BUFFER).where(F.col("coin_name") == coin).select("batch").distinct().count()
+
+    # The stored point at minute 1 stands against the record of that minute.
+    assert after([("roll", f'{{"usd": {i}}}', base + dt.timedelta(minutes=i)) for i in range(1, 4)], 0) == {"roll": [1.5, 2.0, 3.0]}
+    full = [float(i) for i in range(2, 102)]
+    assert after([("roll", f'{{"usd": {i}}}', base + dt.timedelta(minutes=i)) for i in range(4, 102)], 100) == {"roll": full}
+    emitted = batches("roll")
+    # A tick older than all points and a repeat change nothing; a coin appears with its stored point though its record repeats it.
+    rows = [("roll", '{"usd": 0.5}', base), ("roll", '{"usd": 9}', base + dt.timedelta(minutes=50)), ("late", '{"usd": 4}', base + dt.timedelta(days=9))]
+    assert after(rows, 500) == {"roll": full, "late": [3.0]}
+    assert batches("roll") == emitted
+
+
+def test_first_arrivals_after_restart_and_replay(spark):
+    root = tempfile.mkdtemp(prefix="run-first-")
+    landing, out, ckpt = (os.path.join(root, n) for n in ("landing", "out", "ckpt"))
+
+    def after(rows, offset):
+        core.land_topic(record_rows(spark, rows, offset), landing)
+        keyed.run_keyed(keyed.first_arrivals(core.topic_files_stream(spark, landing)), out, ckpt)
+        return sorted((r.coin_name, r.timestamp, r.price_usd) for r in keyed.BatchFolders.read(spark, out, keyed.TICKS).collect())
+
+    first = after([("a", '{"usd": 1}', D(2024, 1, 2)), ("a", '{"usd": 2}', D(2024, 1, 2)), ("b", "{}", D(2024, 1, 2))], 10)
+    assert first == [("a", D(2024, 1, 2), 1.0)]
+    # A later record with a lower offset, a very late tick and a new coin.
+    second = after([("a", '{"usd": 3}', D(2024, 1, 2)), ("a", '{"usd": 4}', D(2020, 1, 1)), ("b", '{"usd": 5}', D(2024, 1, 2))], 0)
+    assert second == [("a", D(2020, 1, 1), 4.0), ("a", D(2024, 1, 2), 1.0), ("b", D(2024, 1, 2), 5.0)]
+    # The sink gets the same micro-batch twice, as after a failure between its write and its commit.
+    batch = spark.createDataFrame([(D(2024, 1, 3), "c", 1.0)], keyed.TICKS)
+    for _ in range(2):
+        keyed.BatchFolders(out)(batch, 99)
+    assert len(keyed.BatchFolders.read(spark, out, keyed.TICKS).collect()) == 4
 
 
 def test_compaction_keeps_newest_versions(spark):
