@@ -116,10 +116,17 @@ def _start(texts: list[np.ndarray], labels: np.ndarray, langs: np.ndarray, known
     """A network whose first component is how much more often toxic texts hold a word; the rest is random."""
     rng = np.random.default_rng(5)
     held, ends = _in_a_row((np.unique(t) for t in texts), np.empty(sum(t.size for t in texts), dtype=np.uint64))
-    keys, place, texts_with = np.unique(held, return_inverse=True, return_counts=True)
-    del held
-    owner = np.repeat(np.arange(len(texts)), np.diff(ends))
-    toxic = np.bincount(place, labels[owner], minlength=len(keys))
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ends))
+    # Counted in ranges of hashes, so that sorting takes little room: texts, toxic texts and texts of each language with a word.
+    found, sort_of = [], (held >> np.uint64(60)).astype(np.uint8)
+    for number in range(16):
+        mine = np.flatnonzero(sort_of == number)
+        part, place, n = np.unique(held[mine], return_inverse=True, return_counts=True)
+        by_language = np.zeros((len(part), int(langs.max()) + 1))
+        np.add.at(by_language, (place, langs[owner[mine]]), 1)
+        found.append((part, n, np.bincount(place, labels[owner[mine]], minlength=len(part)), by_language))
+    del held, owner, sort_of
+    keys, texts_with, toxic, by_language = (np.concatenate(x) for x in zip(*found))
     share, weight = float(np.clip(labels.mean(), 0.01, 0.99)), 3.0
     odds = np.log((toxic + weight * share) / (texts_with - toxic + weight * (1 - share))) - np.log(share / (1 - share))
     # The words that tell most either way: frequent ones for the language, one-sided ones for the label.
@@ -131,11 +138,10 @@ def _start(texts: list[np.ndarray], labels: np.ndarray, langs: np.ndarray, known
     filters = [rng.normal(0, 0.05, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
     for w, f in zip(WIDTHS, filters):
         f[:, 0] = np.abs(f[:, 0]) + 0.5 / w
-    by_language = np.zeros((len(keys), int(langs.max()) + 1))
-    np.add.at(by_language, (place, langs[owner]), 1)
-    by_language = np.log((by_language + 0.1) / (by_language + 0.1).sum(axis=0))
+    by_language += 0.1
+    by_language = np.log(by_language[chosen] / by_language.sum(axis=0))
     words = np.zeros((len(chosen) + 1, by_language.shape[1]), dtype=np.float32)
-    words[:-1] = (by_language - by_language.mean(axis=1, keepdims=True))[chosen]
+    words[:-1] = by_language - by_language.mean(axis=1, keepdims=True)
     output = np.full(len(WIDTHS) * FILTERS, 0.1, dtype=np.float32)
     return ToxicityModel(keys[chosen], vectors, filters, np.full(len(output), -0.5, dtype=np.float32), output, -2.0, words)
 
@@ -276,14 +282,13 @@ def learn_toxicity(
         part[rows] = np.array([0, 1, 0, 2])[np.arange(len(rows)) % 4]
     first = part == 0
     model = _start([h for h, x in zip(held, first) if x], label[first], lang[first], words)
-    places, ends = _in_a_row((_look_up(model.keys, h) for h in held), np.empty((sum(len(h) for h in held), HASHES), dtype=np.int32))
-    places = np.split(places, ends[1:-1])
-    del held
-    pa.default_memory_pool().release_unused()
     train = np.flatnonzero(part == 1)
     if len(np.unique(label[train])) < 2:
         train = np.arange(len(label))
-    _train(model, [places[i] for i in train], label[train], steps)
+    places = [_look_up(model.keys, held[i]).astype(np.int32) for i in train]
+    del held
+    pa.default_memory_pool().release_unused()
+    _train(model, places, label[train], steps)
     held_out = usable
     if len(np.unique(label[part == 2])) == 2:
         learned = docs.sparkSession.createDataFrame([(i,) for i in ids[part < 2].tolist()], "learned long")
