@@ -82,6 +82,21 @@ def test_young_coin_meets_an_older_late_tick(spark):
     assert after(late, 10) == {"young": (150.0, 20.0, 200.0, 200.0), "new": (1.0, None, None, None)}
 
 
+def test_late_tick_makes_the_ingest_read_its_own_date_only(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="run-dates-"), "table")
+    days = [(D(2024, 1, day, 12), "alpha", float(day), 1) for day in range(1, 29)]
+    ingest.write_ticks(spark.createDataFrame(days, ingest.TICK_SCHEMA), table)
+    batch = [(D(2024, 1, 2, 12), "alpha", 9.0), (D(2024, 1, 2, 13), "alpha", 9.0), (D(2024, 1, 28, 12), "beta", 9.0)]
+    ticks = spark.createDataFrame(batch, "timestamp timestamp, coin_name string, price_usd double")
+    ingest.append_unseen(spark, ticks, table, 2)
+    held = ingest.read_ticks(spark, table)
+    assert held.count() == 30
+    assert sorted(tuple(r)[:2] for r in held.where("batch_id = 2").collect()) == [(D(2024, 1, 2, 13), "alpha"), (D(2024, 1, 28, 12), "beta")]
+    read = ingest.read_ticks(spark, table, ingest.dates_of(ticks))
+    files = [r[0].split("tick_date=")[1][:10] for r in read.select(F.input_file_name()).distinct().collect()]
+    assert set(files) == {"2024-01-02", "2024-01-28"}
+
+
 def test_buffer_roll_and_restart(spark):
     root = tempfile.mkdtemp(prefix="run-buffer-")
     seed, landing, out, ckpt = (os.path.join(root, n) for n in ("seed", "landing", "buffers", "ckpt"))
