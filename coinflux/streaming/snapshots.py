@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinflux.operators.ticks import COIN, PRICE, TS, release_small_tables
+from coinflux.operators.ticks import COIN, PRICE, TS, cached, release_small_tables
 from coinflux.plans import snapshots as plans
 from coinflux.sources import sinks
 from coinflux.streaming.ingest import append_unseen
@@ -25,7 +25,7 @@ class SnapshotIngest:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        ticks = plans.snapshot_ticks(batch).select(TS, COIN, PRICE).persist()
+        ticks = cached(plans.snapshot_ticks(batch).select(TS, COIN, PRICE))
         try:
             append_unseen(batch.sparkSession, ticks, self.table, self.base_batch_id + epoch_id)
         finally:
@@ -46,7 +46,7 @@ class SnapshotMessages:
         if batch.isEmpty():
             return
         records = plans.snapshots_to_messages(batch, self.watchlist, self.currency)
-        records = records.withColumn("poll_date", F.to_date("timestamp")).persist()
+        records = cached(records.withColumn("poll_date", F.to_date("timestamp")))
         try:
             sinks.append_new(records, self.out, ["snapshot_id", "key"], ["poll_date"], prune_on="poll_date")
         finally:
