@@ -97,6 +97,38 @@ def test_late_tick_makes_the_ingest_read_its_own_date_only(spark):
     assert set(files) == {"2024-01-02", "2024-01-28"}
 
 
+def test_catch_up_over_many_files_takes_few_batches(spark):
+    from coinflux.jobs import streams
+
+    root = tempfile.mkdtemp(prefix="run-catch-up-")
+    landing, table, ckpt, counts = (os.path.join(root, n) for n in ("landing", "table", "ckpt", "counts"))
+    for day in range(1, 13):
+        core.land_topic(record_rows(spark, [("alpha", '{"usd": 1}', D(2024, 1, day)), ("beta", '{"usd": 2}', D(2024, 1, day))], 10 * day), landing)
+    assert len(spark.read.parquet(landing).inputFiles()) >= 12
+    streams.run_topic_ingest(spark, landing, table, ckpt, counts=counts).awaitTermination()
+    assert spark.read.parquet(table).count() == 24
+    assert 1 < spark.read.parquet(counts).count() <= core.CATCH_UP_BATCHES
+
+
+def test_snapshots_land_in_few_files(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-landed-"), "snapshots")
+    rows = [(i, D(2024, 1, 1 + i % 10, i // 10), "usd", "{}", "made up") for i in range(200)]
+    core.land_snapshots(spark.createDataFrame(rows, core.SNAPSHOT_SCHEMA).repartition(8), path)
+    landed = spark.read.parquet(path)
+    assert landed.count() == 200 and len(landed.inputFiles()) <= 20
+
+
+def test_cached_rows_take_as_few_partitions_as_they_need(spark):
+    from coinflux.operators.ticks import cached
+
+    few = cached(spark.range(100).groupBy((F.col("id") % 50).alias("k")).count())
+    path = os.path.join(tempfile.mkdtemp(prefix="run-cached-"), "rows")
+    few.count()
+    few.write.parquet(path)
+    few.unpersist()
+    assert len(spark.read.parquet(path).inputFiles()) == 1
+
+
 def test_buffer_roll_and_restart(spark):
     root = tempfile.mkdtemp(prefix="run-buffer-")
     seed, landing, out, ckpt = (os.path.join(root, n) for n in ("seed", "landing", "buffers", "ckpt"))
