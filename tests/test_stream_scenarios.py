@@ -97,6 +97,19 @@ def test_late_tick_makes_the_ingest_read_its_own_date_only(spark):
     assert set(files) == {"2024-01-02", "2024-01-28"}
 
 
+def test_cards_come_from_the_written_analysis(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-cards-")
+    table, out, cards = (os.path.join(root, n) for n in ("table", "analysis", "cards"))
+    ingest.write_ticks(spark.createDataFrame([(D(2024, 1, 1, hour), "alpha", 1.0 + hour, 1) for hour in (1, 2)], ingest.TICK_SCHEMA), table)
+    files, make = [], live.reports.metric_cards
+    monkeypatch.setattr(live.reports, "metric_cards", lambda rows: files.extend(rows.inputFiles()) or make(rows))
+    view = live.LivePriceChange(table, out, cards=cards)
+    valid = spark.createDataFrame([(D(2024, 1, 1, 2), "alpha")], "timestamp timestamp, coin_name string")
+    view(spark, valid, valid, 0)
+    assert files and all("/analysis/" in f for f in files)
+    assert {(r["horizon"], r["label"]) for r in view.current_cards(spark, cards).collect()} == {("1h", "+50.00%"), ("24h", "N/A"), ("7d", "N/A")}
+
+
 def test_catch_up_over_many_files_takes_few_batches(spark):
     from coinflux.jobs import streams
 
