@@ -22,6 +22,15 @@ VALUES = [
 ]
 
 
+def test_plain_values_read_like_parsed_ones(spark):
+    # Made-up values at the edge of the pattern for plain ones; a space in front sends a copy to the parser.
+    texts = ["-0", "-0.0", "0", "01", "1.", ".5", "+1", "1e5", "1E-07", "-12.50e+3", "9007199254740993", "123456789012345678901234567890", "1e308", "1e309", "1 "]
+    values = ['{"usd": %s}' % t for t in texts] + ['{"usd":2}', '{"usd": 3}\n', '{"usd": 4}\u2028', '{"usd": 5}}']
+    rows = [(b"alpha", (lead + v).encode(), "coin-quotes", i, n, T0, 0) for n, v in enumerate(values) for i, lead in enumerate(("", " "))]
+    got = {(r["partition"], r["offset"]): (r["reason"], repr(r["price_usd"])) for r in messages.classify(spark.createDataFrame(rows, messages.RECORD_SCHEMA)).collect()}
+    assert {values[n]: got[0, n] for n in range(len(values))} == {values[n]: got[1, n] for n in range(len(values))}
+
+
 def python_price(value: bytes | None):
     """The validity rule in plain Python: one JSON object whose field usd is a non-NaN number."""
     if value is None or value == b"":
