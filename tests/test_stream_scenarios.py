@@ -97,6 +97,22 @@ def test_late_tick_makes_the_ingest_read_its_own_date_only(spark):
     assert set(files) == {"2024-01-02", "2024-01-28"}
 
 
+def test_written_ticks_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def price(value):
+        seen.add(1)
+        return value
+
+    days = [(D(2024, 1, day, 12), "alpha", float(day), 1) for day in range(1, 11)]
+    ticks = spark.createDataFrame(days, ingest.TICK_SCHEMA).withColumn("price_usd", price("price_usd"))
+    table = os.path.join(tempfile.mkdtemp(prefix="run-once-"), "table")
+    ingest.write_ticks(ticks, table)
+    assert seen.value == 10
+    assert sorted(tuple(r) for r in ingest.read_ticks(spark, table).collect()) == days
+
+
 def test_cards_come_from_the_written_analysis(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="run-cards-")
     table, out, cards = (os.path.join(root, n) for n in ("table", "analysis", "cards"))
