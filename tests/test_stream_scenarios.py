@@ -191,6 +191,24 @@ def test_buffer_roll_and_restart(spark):
     assert batches("roll") == emitted
 
 
+def test_small_state_is_kept_in_few_parts(spark):
+    root = tempfile.mkdtemp(prefix="run-parts-")
+    landing, out, ckpt = (os.path.join(root, n) for n in ("landing", "buffers", "ckpt"))
+    minutes = [("alpha", f'{{"usd": {i}}}', D(2024, 1, 1, i // 60, i % 60)) for i in range(300)]
+    core.land_topic(record_rows(spark, minutes + minutes[:250], 0), landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        points = keyed.live_points(core.topic_files_stream(spark, landing, None))
+        keyed.run_keyed(keyed.chart_buffers(points, 100), out, ckpt, keyed.parts_of_small_state(spark))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "24"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [name for name in os.listdir(os.path.join(ckpt, "state", "0")) if name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism < 24
+    assert [r.price_usd for r in keyed.current_buffers(spark, out).orderBy("position").collect()] == [float(i) for i in range(200, 300)]
+
+
 def test_first_arrivals_after_restart_and_replay(spark):
     root = tempfile.mkdtemp(prefix="run-first-")
     landing, out, ckpt = (os.path.join(root, n) for n in ("landing", "out", "ckpt"))
