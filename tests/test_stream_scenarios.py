@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from coinflux.operators.ticks import stored_rows
 from coinflux.sources.messages import RECORD_SCHEMA
 from coinflux.streaming import core, ingest, keyed, live
 
@@ -209,6 +210,22 @@ def test_small_state_is_kept_in_few_parts(spark):
     assert [r.price_usd for r in keyed.current_buffers(spark, out).orderBy("position").collect()] == [float(i) for i in range(200, 300)]
 
 
+def test_old_baselines_need_no_second_lookup_by_time(spark, monkeypatch):
+    from coinflux.operators import probe
+
+    hour, base = dt.timedelta(hours=1), D(2024, 1, 10)
+    stored = [(base - 90 * hour, "old", 1.0, 2), (base - 80 * hour, "old", 2.0, 2), (base - 80 * hour, "old", 3.0, 1), (base - 80 * hour, "other", 9.0, 1)]
+    stored += [(base - 2 * hour, "near", 4.0, 1), (base, "near", 5.0, 1), (base + 3 * hour, "near", 6.0, 1), (base + 9 * hour, "old", 7.0, 1)]
+    rows = stored_rows(spark.createDataFrame(stored, ingest.TICK_SCHEMA))
+    asked = [("old", base, 1), ("old", base + 5 * hour, 2), ("old", base + 9 * hour, 3), ("near", base, 4), ("near", base + 2 * hour, 5), ("young", base, 6)]
+    probes = spark.createDataFrame(asked, "coin_name string, at timestamp, id int")
+    lookups, look = [], probe.asof_probe
+    monkeypatch.setattr(probe, "asof_probe", lambda *args: lookups.append(1) or look(*args))
+    found = {r.id: r.match and r.match.price for r in probe.asof_probe_recent(probes, rows, "at", "coin_name", 3600).collect()}
+    assert found == {1: 3.0, 2: 3.0, 3: 7.0, 4: 5.0, 5: 5.0, 6: None}
+    assert len(lookups) == 1
+
+
 def test_first_arrivals_after_restart_and_replay(spark):
     root = tempfile.mkdtemp(prefix="run-first-")
     landing, out, ckpt = (os.path.join(root, n) for n in ("landing", "out", "ckpt"))
