@@ -226,6 +226,21 @@ def test_old_baselines_need_no_second_lookup_by_time(spark, monkeypatch):
     assert len(lookups) == 1
 
 
+def test_landed_files_can_be_read_in_parts(spark):
+    import pyarrow.parquet as pq
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-groups-"), "landing")
+    # Made-up records whose values don't compress, so that one file has more than a row group holds.
+    value = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{i}")), 512) for i in range(8)])
+    records = spark.range(20_000).select(
+        F.encode(F.lit("alpha"), "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"), F.lit("coin-quotes").alias("topic"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), F.lit(D(2024, 1, 1)).alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    core.land_topic(records, path)
+    files = [f.removeprefix("file://") for f in spark.read.parquet(path).inputFiles()]
+    assert len(files) == 1 and pq.ParquetFile(files[0]).num_row_groups > 2
+
+
 def test_first_arrivals_after_restart_and_replay(spark):
     root = tempfile.mkdtemp(prefix="run-first-")
     landing, out, ckpt = (os.path.join(root, n) for n in ("landing", "out", "ckpt"))
