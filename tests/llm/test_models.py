@@ -126,6 +126,16 @@ def test_pieces_equal_the_library_and_round_trip(spark, sf0001):
     assert {r.doc_id: r.text for r in pieces.decode_pieces(encoded.drop("text"), model).collect() if r.doc_id != 1} == {0: None, **{i + 2: t for i, t in enumerate(odd)}}
 
 
+def test_round_trip_is_judged_without_decoding_each_text(monkeypatch):
+    own = pieces.Transducer(pieces.model_file())
+    texts = ["plain words", "", None, "  é 日本語 😀 \ufffd", " x"]
+    found = [own.encode(text or "") for text in texts]
+    monkeypatch.setattr(own, "decode", lambda ids: pytest.fail("decoded on its own"))
+    assert own.gives_back(texts, np.concatenate(found), np.cumsum([0, *map(len, found)])) == [True, True, None, True, True]
+    monkeypatch.undo()
+    assert own.gives_back(["other words"], found[0], np.array([0, len(found[0])])) == [False]
+
+
 def test_unigram_path_has_the_least_weight():
     """A tiny model with scores, made up for the test."""
     from sentencepiece.sentencepiece_model_pb2 import ModelProto
