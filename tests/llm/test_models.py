@@ -187,3 +187,14 @@ def test_models_on_odd_rows(spark):
     for marks in (labels, labels.limit(0), labels.where("toxic = 1")):
         scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, marks)).collect()
         assert len(scored) == 6 and all(0 <= r.toxicity <= 1 for r in scored)
+
+
+def test_texts_to_learn_from_stay_out_of_the_driver(spark, monkeypatch):
+    """Made-up texts of 2,000 words, of which only a few stand in more than one text."""
+    rows = [(i, " ".join(["vile" if i % 2 else "kind"] + [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + j % 26)}{chr(97 + j // 26 % 26)}{chr(97 + j // 676)}" for j in range(2000)]), "en", i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    received, to_arrow = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda df: received.append(to_arrow(df)) or received[-1])
+    model = toxicity.learn_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), steps=5)
+    assert model is not None and received
+    assert sum(table.nbytes for table in received) < 40 * 2001 * toxicity.HASHES * 8 / 4
